@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions import dec, money, weekday0
+from gridlens.functions import dec, money, ratio_percent, weekday0
 from gridlens.functions.quantiles import exact_quantiles
 
 MEASURES = ("energy_kwh", "demand_kw", "temperature_celsius", "humidity_percent")
@@ -82,6 +82,68 @@ def _standardize_sql() -> str:
 STANDARDIZE_FEATURES_SQL = _standardize_sql()
 
 
+def median_distance_scores(readings: DataFrame) -> DataFrame:
+    """Score = |energy − the building's median energy| (linear-interpolation median).
+
+    Readings without a building are left out; a NULL energy gives a NULL
+    score. The median is an exact grouped quantile that stays bounded for a
+    building holding most of the rows.
+    """
+    rows = readings.where(F.col("building_id").isNotNull()).select(
+        "reading_id", "building_id", "timestamp", F.col("energy_kwh").cast("double").alias("energy_kwh")
+    )
+    medians = exact_quantiles(rows, "energy_kwh", [0.5], ["building_id"]).select("building_id", F.col("q0").alias("_median"))
+    return rows.join(medians, "building_id", "left").select(
+        "reading_id", "building_id", "timestamp", "energy_kwh", F.abs(F.col("energy_kwh") - F.col("_median")).alias("score")
+    )
+
+
+MEDIAN_DISTANCE_SQL = """
+SELECT r.reading_id, r.building_id, r.timestamp, CAST(r.energy_kwh AS DOUBLE) AS energy_kwh,
+       ABS(CAST(r.energy_kwh AS DOUBLE) - m.med) AS score
+FROM energy_readings r
+LEFT JOIN (SELECT building_id, QUANTILE_CONT(CAST(energy_kwh AS DOUBLE), 0.5) AS med FROM energy_readings
+           WHERE building_id IS NOT NULL AND energy_kwh IS NOT NULL GROUP BY 1) m ON r.building_id = m.building_id
+WHERE r.building_id IS NOT NULL
+"""
+
+FLAG_ANOMALIES_SQL = f"""
+WITH s AS ({MEDIAN_DISTANCE_SQL}),
+t AS (SELECT building_id, QUANTILE_CONT(score, 0.99) AS thr FROM s WHERE score IS NOT NULL GROUP BY 1)
+SELECT s.reading_id, s.building_id, s.timestamp, s.energy_kwh, s.score,
+       CAST(CASE WHEN s.score IS NULL THEN NULL WHEN s.score > t.thr THEN -1 ELSE 1 END AS INTEGER) AS anomaly
+FROM s LEFT JOIN t ON s.building_id = t.building_id
+"""
+
+ANOMALY_RATE_SQL = f"""
+SELECT building_id, COUNT(*) AS total_readings, COUNT(*) FILTER (WHERE anomaly = 1) AS normal_count,
+       COUNT(*) FILTER (WHERE anomaly = -1) AS anomaly_count,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE anomaly = -1) AS DECIMAL(38, 10)) * 100 / COUNT(*), 2) AS DOUBLE) AS anomaly_percent
+FROM ({FLAG_ANOMALIES_SQL}) WHERE anomaly IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+ANOMALIES_BY_HOUR_SQL = f"""
+SELECT building_id, hour, anomaly_count FROM (
+  SELECT building_id, CAST(HOUR(timestamp) AS INTEGER) AS hour, COUNT(*) AS anomaly_count,
+         ROW_NUMBER() OVER (PARTITION BY building_id ORDER BY CAST(HOUR(timestamp) AS INTEGER)) AS rn
+  FROM ({FLAG_ANOMALIES_SQL}) WHERE anomaly = -1 GROUP BY 1, 2)
+WHERE rn <= 10 ORDER BY 1, 2
+"""
+
+ANOMALIES_BY_WEEKDAY_SQL = f"""
+SELECT building_id, CAST((DAYOFWEEK(timestamp) + 6) % 7 AS INTEGER) AS day_of_week, COUNT(*) AS anomaly_count
+FROM ({FLAG_ANOMALIES_SQL}) WHERE anomaly = -1 GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+ANOMALY_SAMPLE_SQL = f"""
+SELECT reading_id, building_id, timestamp, energy_kwh, CAST(HOUR(timestamp) AS INTEGER) AS hour,
+       CAST((DAYOFWEEK(timestamp) + 6) % 7 AS INTEGER) AS day_of_week FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY building_id ORDER BY timestamp, reading_id) AS rn
+  FROM ({FLAG_ANOMALIES_SQL}) WHERE anomaly = -1)
+WHERE rn <= 10 ORDER BY building_id, timestamp, reading_id
+"""
+
+
 def flag_anomalies(scored: DataFrame, contamination: float = 0.01, score: str = "score") -> DataFrame:
     """``anomaly`` = −1 where the score is strictly above its building's ``1 − contamination`` quantile, else 1.
 
@@ -105,7 +167,10 @@ def anomaly_rate(flags: DataFrame) -> DataFrame:
             F.count_if(F.col("anomaly") == 1).alias("normal_count"),
             F.count_if(F.col("anomaly") == -1).alias("anomaly_count"),
         )
-        .withColumn("anomaly_percent", F.round(F.col("anomaly_count") * 100.0 / F.col("total_readings"), 2))
+        .withColumn(
+            "anomaly_percent",
+            ratio_percent(F.col("anomaly_count").cast("decimal(20,0)"), F.col("total_readings")).cast("double"),
+        )
         .orderBy("building_id")
     )
 

@@ -36,6 +36,11 @@ CASES = {
     "anomaly_overlay": (billing_plans.anomaly_overlay, anomalies.ANOMALY_OVERLAY_SQL),
     "calendar_features": (anomaly_plans.calendar_features, anomalies.CALENDAR_FEATURES_SQL),
     "standardize_features": (anomaly_plans.standardize_features, anomalies.STANDARDIZE_FEATURES_SQL),
+    "flag_anomalies": (anomaly_plans.flag_anomalies, anomalies.FLAG_ANOMALIES_SQL),
+    "anomaly_rate": (anomaly_plans.anomaly_rate, anomalies.ANOMALY_RATE_SQL),
+    "anomalies_by_hour": (anomaly_plans.anomalies_by_hour, anomalies.ANOMALIES_BY_HOUR_SQL),
+    "anomalies_by_weekday": (anomaly_plans.anomalies_by_weekday, anomalies.ANOMALIES_BY_WEEKDAY_SQL),
+    "anomaly_sample": (anomaly_plans.anomaly_sample, anomalies.ANOMALY_SAMPLE_SQL),
     "table_row_counts": (profiling.table_row_counts, quality.TABLE_ROW_COUNTS_SQL),
     "orphaned_readings": (profiling.orphaned_readings, quality.ORPHANED_READINGS_SQL),
     "reading_coverage": (profiling.reading_coverage, quality.READING_COVERAGE_SQL),
