@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions import hour_floor
+from gridlens.functions import dec, hour_floor
 
 MAPE_EPSILON = 2.220446049250313e-16
 
@@ -96,19 +96,23 @@ def missing_future_temperatures(regressors: DataFrame) -> DataFrame:
 
 
 def forecast_records(forecast: DataFrame, demand_factor: str = "0.8", model_name: str = "gridlens-additive-v1") -> DataFrame:
-    """Storable forecast rows: horizon ``48h``, energy rounded to 2, demand = energy × factor rounded to 2.
+    """Storable forecast rows: horizon ``48h``, energy rounded half up to 2, demand = energy × factor rounded to 2.
+
+    Rounding is done on the decimal value of ``yhat`` (to 10 places), so a
+    value that prints as ``x.xx5`` rounds up.
 
     ``forecast_id`` is derived from the building and the hour offset of the
     forecast time, so it is unique per (building, hour) and stable across reruns.
     """
     hours = F.floor(F.unix_micros(F.col("ds").cast("timestamp")) / F.lit(3_600_000_000)).cast("bigint")
+    exact = F.col("yhat").cast("decimal(38,10)")
     return forecast.select(
         (F.col("building_id") * F.lit(1 << 24) + F.pmod(hours, F.lit(1 << 24))).alias("forecast_id"),
         "building_id",
         F.col("ds").alias("forecast_timestamp"),
         F.lit("48h").alias("forecast_horizon"),
-        F.round(F.col("yhat"), 2).cast("decimal(12,3)").alias("forecast_energy_kwh"),
-        F.round(F.col("yhat") * F.lit(float(demand_factor)), 2).cast("decimal(10,3)").alias("forecast_demand_kw"),
+        F.round(exact, 2).cast("decimal(12,3)").alias("forecast_energy_kwh"),
+        F.round(exact * dec(demand_factor), 2).cast("decimal(10,3)").alias("forecast_demand_kw"),
         F.lit(model_name).alias("model_name"),
     )
 
@@ -307,3 +311,35 @@ FROM f JOIN a ON f.building_id = a.building_id AND f.position = a.position
 WHERE a.position <= 48 AND f.building_id IN (SELECT building_id FROM ok)
 ORDER BY 1, 2
 """
+
+
+def same_time_of_day_mean(training: DataFrame, grid: DataFrame) -> DataFrame:
+    """A seasonal-naive forecast: for each future time, the building's mean ``y`` at that hour and minute of day."""
+    profile = training.where(F.col("y").isNotNull()).groupBy(
+        "building_id", F.hour("ds").alias("_h"), F.minute("ds").alias("_m")
+    ).agg(F.avg("y").alias("yhat"))
+    return grid.select("building_id", "step", "ds", F.hour("ds").alias("_h"), F.minute("ds").alias("_m")).join(
+        profile, ["building_id", "_h", "_m"], "left"
+    ).select("building_id", "step", "ds", "yhat")
+
+
+SAME_TIME_OF_DAY_MEAN_SQL = f"""
+WITH t AS ({READINGS_WITH_WEATHER_SQL}), g AS ({FUTURE_GRID_SQL}),
+p AS (SELECT building_id, HOUR(ds) AS h, MINUTE(ds) AS m, AVG(y) AS yhat FROM t WHERE y IS NOT NULL GROUP BY 1, 2, 3)
+SELECT g.building_id, g.step, g.ds, p.yhat FROM g LEFT JOIN p ON g.building_id = p.building_id AND HOUR(g.ds) = p.h
+  AND MINUTE(g.ds) = p.m
+"""
+
+FORECAST_RECORDS_SQL = f"""
+SELECT building_id, ds AS forecast_timestamp, '48h' AS forecast_horizon,
+       CAST(ROUND(CAST(yhat AS DECIMAL(38, 10)), 2) AS DECIMAL(12, 3)) AS forecast_energy_kwh,
+       CAST(ROUND(CAST(yhat AS DECIMAL(38, 10)) * 0.8, 2) AS DECIMAL(10, 3)) AS forecast_demand_kw
+FROM ({SAME_TIME_OF_DAY_MEAN_SQL})
+"""
+
+FORECAST_EVALUATION_SQL = f"""
+SELECT building_id, n_pairs, mae, mape, rmse, mbe,
+       CASE WHEN mape < 20 THEN 'Excellent' WHEN mape < 40 THEN 'Good' WHEN mape < 60 THEN 'Acceptable'
+       ELSE 'Needs improvement' END AS grade
+FROM ({FORECAST_ACCURACY_SQL}) ORDER BY building_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import consumption, forecasting
+from gridlens.operators import consumption, forecasting, load_model
 from gridlens.sources.tables import Portfolio
 
 
@@ -64,3 +64,46 @@ def accuracy_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 def positional_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Portfolio(spark, data_dir)
     return forecasting.positional_pairs(p.energy_readings, p.energy_forecasts)
+
+
+def _training_and_regressors(p: Portfolio) -> tuple[DataFrame, DataFrame]:
+    training = forecasting.readings_with_weather(p.energy_readings, p.weather_data)
+    regressors = forecasting.future_regressors(
+        forecasting.future_grid(training), p.weather_data, forecasting.last_day_temperature(training)
+    )
+    return training, regressors
+
+
+def fit_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Portfolio(spark, data_dir)
+    return load_model.fit_load_models(forecasting.readings_with_weather(p.energy_readings, p.weather_data))
+
+
+def forecast_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    training, regressors = _training_and_regressors(Portfolio(spark, data_dir))
+    return load_model.forecast(load_model.fit_load_models(training), regressors).orderBy("building_id", "step")
+
+
+def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    training, regressors = _training_and_regressors(Portfolio(spark, data_dir))
+    return load_model.forecast_components(training, regressors, load_model.fit_load_models(training))
+
+
+def forecast_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storable rows of the seasonal-naive forecast (mean energy at the same time of day)."""
+    p = Portfolio(spark, data_dir)
+    training = forecasting.readings_with_weather(p.energy_readings, p.weather_data)
+    naive = forecasting.same_time_of_day_mean(training, forecasting.future_grid(training))
+    return forecasting.forecast_records(naive, model_name="same-time-of-day-mean")
+
+
+def load_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridlens.plans.jobs import run_load_forecast
+
+    return run_load_forecast(spark, data_dir)
+
+
+def forecast_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridlens.plans.jobs import run_forecast_evaluation
+
+    return run_forecast_evaluation(spark, data_dir)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import ratio_percent
-from gridlens.operators import anomalies, isolation_forest
+from gridlens.operators import anomalies, forecasting, isolation_forest, load_model
 from gridlens.session import workspace
+from gridlens.sources import forecast_store
 from gridlens.sources.tables import Portfolio
 
 
@@ -67,3 +68,50 @@ def run_anomaly_detection(
         )
     )
     return _store(summary, f"{out}/summary").orderBy("building_id")
+
+
+def run_load_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str | None = None,
+    output_dir: str | None = None,
+    model_name: str = "gridlens-additive-v1",
+) -> DataFrame:
+    """Fit every building's load model, forecast 48 hours and store the forecasts.
+
+    ``store_path`` is the forecast store to update; without one, a store is
+    created from the folder's ``energy_forecasts`` table. Future hours must
+    all have a temperature (recorded or the last-day fallback): buildings with
+    any hour lacking one are listed in ``missing_temperatures`` and keep
+    their old forecasts, as do buildings too short to model. Returns the rows
+    this run stored.
+    """
+    out = output_dir or workspace(spark, "load-forecast")
+    p = Portfolio(spark, data_dir)
+    if store_path is None:
+        store_path = f"{out}/store"
+        forecast_store.create(p.energy_forecasts, store_path)
+    training = forecasting.readings_with_weather(p.energy_readings, p.weather_data)
+    models = _store(load_model.fit_load_models(training), f"{out}/models")
+    grid = forecasting.future_grid(training)
+    regressors = _store(
+        forecasting.future_regressors(grid, p.weather_data, forecasting.last_day_temperature(training)),
+        f"{out}/future_regressors",
+    )
+    missing = forecasting.missing_future_temperatures(regressors).join(models.select("building_id"), "building_id", "left_semi")
+    missing = _store(missing, f"{out}/missing_temperatures")
+    usable = regressors.join(missing.select("building_id").distinct(), "building_id", "left_anti")
+    predicted = _store(load_model.forecast(models, usable), f"{out}/forecast")
+    records = forecasting.forecast_records(predicted, model_name=model_name)
+    return forecast_store.replace(spark, store_path, records).orderBy("building_id", "forecast_timestamp")
+
+
+def run_forecast_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare stored forecasts with hourly actuals; writes the window and hourly table, returns accuracy and grade."""
+    out = output_dir or workspace(spark, "forecast-evaluation")
+    p = Portfolio(spark, data_dir)
+    forecasting.forecast_window(p.energy_forecasts).write.mode("overwrite").parquet(f"{out}/window")
+    hourly = _store(forecasting.actual_vs_forecast(p.energy_readings, p.energy_forecasts), f"{out}/hourly")
+    accuracy = forecasting.forecast_accuracy(hourly)
+    graded = accuracy.join(forecasting.accuracy_grade(accuracy).select("building_id", "grade"), "building_id")
+    return _store(graded, f"{out}/accuracy").orderBy("building_id")

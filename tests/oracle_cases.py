@@ -64,4 +64,5 @@ CASES = {
     "forecast_accuracy": (forecast.forecast_accuracy, forecasting.FORECAST_ACCURACY_SQL),
     "accuracy_grade": (forecast.accuracy_grade, forecasting.ACCURACY_GRADE_SQL),
     "positional_pairs": (forecast.positional_pairs, forecasting.POSITIONAL_PAIRS_SQL),
+    "forecast_evaluation_job": (forecast.forecast_evaluation_job, forecasting.FORECAST_EVALUATION_SQL),
 }
