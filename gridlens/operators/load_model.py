@@ -16,8 +16,11 @@ The penalties are Gaussian priors in units of the scaled target
 temperature coefficients 10, base slope and level 5. The noise level is
 estimated from the residuals of a nearly unpenalised first solve, and the
 final solve uses the priors at that noise level (the MAP estimate). The 80%
-band is the normal predictive interval from the posterior covariance and
-the residual noise.
+band is a normal predictive interval whose variance adds the residual
+noise, the posterior variance of the fitted curve and the variance of
+future slope changes (changes arriving at the historical rate with the
+historical mean size, which grows with the cube of the time past the last
+reading).
 
 Seasonalities are switched on by history length: yearly from two years,
 weekly from two weeks, daily from two days. Changepoints are evenly spaced
@@ -275,7 +278,10 @@ def _band(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     st = {c: np.full(len(rows), float(m[c])) for c in STAT_COLUMNS}
     x = np.column_stack(design(_NumpyOps, rows["t_seconds"].to_numpy(dtype=float), rows["temperature"].to_numpy(dtype=float), st))
     cov = np.asarray(m["cov"], dtype=float).reshape(P, P)
-    var = float(m["sigma"]) ** 2 + np.einsum("ij,jk,ik->i", x, cov, x)
+    changes = np.abs(np.asarray(m["beta"], dtype=float)[2 : 2 + CHANGEPOINTS])
+    past_end = np.maximum(x[:, 1] - 1.0, 0.0)
+    future_trend = CHANGEPOINTS * 2.0 * float(changes.mean()) ** 2 * past_end**3 / 3.0
+    var = float(m["sigma"]) ** 2 + np.einsum("ij,jk,ik->i", x, cov, x) + future_trend
     return pd.DataFrame({
         "building_id": rows["building_id"].to_numpy(), "step": rows["step"].to_numpy(),
         "half_width": Z_INTERVAL * np.sqrt(np.maximum(var, 0.0)) * float(m["y_scale"]),
@@ -300,7 +306,7 @@ def forecast(models: DataFrame, regressors: DataFrame) -> DataFrame:
     timed = future.select((F.col("building_id") + 0).alias("building_id"), "step", _epoch_seconds(F.col("ds")).alias("t_seconds"), "temperature")
     widths = (
         timed.where(F.col("temperature").isNotNull()).groupBy("building_id")
-        .cogroup(models.select((F.col("building_id") + 0).alias("building_id"), *STAT_COLUMNS, "sigma", "cov").groupBy("building_id"))
+        .cogroup(models.select((F.col("building_id") + 0).alias("building_id"), *STAT_COLUMNS, "sigma", "beta", "cov").groupBy("building_id"))
         .applyInPandas(_band, _BAND_SCHEMA)
     )
     joined = point.join(widths, ["building_id", "step"], "left")

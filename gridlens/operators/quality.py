@@ -145,33 +145,48 @@ def _duplicate_sql() -> str:
 DUPLICATE_ROWS_SQL = _duplicate_sql()
 
 
+def _long_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``measure, _v`` rows: every measure of every row as a double, so all measures share one scan and one plan."""
+    return df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("_v")) for c in columns])).alias("_m")
+    ).select("_m.measure", "_m._v")
+
+
+def _quartiles(long: DataFrame, probabilities: Sequence[float], exact: bool) -> DataFrame:
+    """Per measure: the quartile columns ``q0..`` (exact by order statistics, or from the sketch)."""
+    if exact:
+        return exact_quantiles(long, "_v", probabilities, ["measure"]).drop("n")
+    sketch = F.percentile_approx("_v", list(probabilities), 10000)
+    return long.groupBy("measure").agg(sketch.alias("_q")).select(
+        "measure", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probabilities))]
+    )
+
+
+def _in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("measure"))
+    return df.orderBy(order)
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] = READING_MEASURES, exact: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per measure, as doubles.
 
+    All measures are unpivoted into one ``measure, value`` frame, so the
+    table is scanned once and each statistic is one grouped aggregation.
     ``exact=True`` interpolates between order statistics; ``exact=False``
     reports sketch quartiles (``percentile_approx``) whose rank error is at
     most ``count / 10000``, for tables where exact ranking is too costly.
     """
-    frames = []
-    for column in columns:
-        v = F.col(column).cast("double")
-        base = df.agg(
-            F.lit(column).alias("measure"),
-            F.count(v).alias("count"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            F.max(v).alias("max"),
-            *([] if exact else [F.percentile_approx(v, [0.25, 0.5, 0.75], 10000).alias("_q")]),
-        )
-        if exact:
-            q = exact_quantiles(df, column, [0.25, 0.5, 0.75]).drop("n")
-            base = base.crossJoin(q).withColumn("_q", F.array("q0", "q1", "q2"))
-        frames.append(base.select(
-            "measure", "count", "mean", "std", "min",
-            F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
-        ))
-    return _union(frames)
+    long = _long_measures(df, columns)
+    moments = long.groupBy("measure").agg(
+        F.count("_v").alias("count"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"),
+    )
+    q = _quartiles(long, [0.25, 0.5, 0.75], exact)
+    out = moments.join(q, "measure", "left").select(
+        "measure", "count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
+        F.col("q2").alias("q75"), "max",
+    )
+    return _in_order(out, columns)
 
 
 DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
@@ -186,28 +201,23 @@ DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
 def iqr_outliers(df: DataFrame, columns: Sequence[str] = OUTLIER_MEASURES, k: float = 1.5, exact: bool = True) -> DataFrame:
     """Bounds ``Q1 − k·IQR`` and ``Q3 + k·IQR`` and the count of values strictly outside, per measure.
 
-    The quartiles form a one-row frame that is broadcast to every task for
-    the counting pass.
+    The per-measure bounds (a few rows) are joined back to the unpivoted
+    values for one counting pass over all measures.
     """
-    frames = []
-    for column in columns:
-        v = F.col(column).cast("double")
-        if exact:
-            q = exact_quantiles(df, column, [0.25, 0.75]).select(F.col("q0").alias("q1"), F.col("q1").alias("q3"))
-        else:
-            q = df.agg(F.percentile_approx(v, [0.25, 0.75], 10000).alias("_q")).select(
-                F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
-            )
-        iqr = F.col("q3") - F.col("q1")
-        bounds = q.select("q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower_bound"), (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"))
-        counted = (
-            df.select(v.alias("_v"))
-            .where(F.col("_v").isNotNull())
-            .crossJoin(F.broadcast(bounds))
-            .agg(F.count_if((F.col("_v") < F.col("lower_bound")) | (F.col("_v") > F.col("upper_bound"))).alias("outlier_count"))
-        )
-        frames.append(bounds.crossJoin(counted).select(F.lit(column).alias("measure"), "q1", "q3", "lower_bound", "upper_bound", "outlier_count"))
-    return _union(frames)
+    long = _long_measures(df, columns)
+    q = _quartiles(long, [0.25, 0.75], exact).select("measure", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    iqr = F.col("q3") - F.col("q1")
+    bounds = q.select("measure", "q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower_bound"), (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"))
+    counted = (
+        long.where(F.col("_v").isNotNull())
+        .join(F.broadcast(bounds.select("measure", "lower_bound", "upper_bound")), "measure")
+        .groupBy("measure")
+        .agg(F.count_if((F.col("_v") < F.col("lower_bound")) | (F.col("_v") > F.col("upper_bound"))).alias("outlier_count"))
+    )
+    out = bounds.join(counted, "measure", "left").select(
+        "measure", "q1", "q3", "lower_bound", "upper_bound", F.coalesce("outlier_count", F.lit(0)).cast("bigint").alias("outlier_count")
+    )
+    return _in_order(out, columns)
 
 
 IQR_OUTLIERS_SQL = "\nUNION ALL\n".join(
