@@ -80,8 +80,10 @@ def report_set(p: Portfolio, generated_at: datetime.datetime) -> dict[str, DataF
     }
 
 
-def report_workbook_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each non-empty report to ``<out>/<report>`` and a manifest to ``<out>/manifest``; returns the manifest.
+def report_workbook_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Publish each non-empty report to ``<out>/<report>`` (``fmt``: parquet, csv or json) and a manifest; returns the manifest.
 
     Each report is a small aggregate; it is cached while it is counted and
     written, so its inputs are scanned once.
@@ -93,7 +95,8 @@ def report_workbook_export(spark: SparkSession, data_dir: str, output_dir: str |
         frame = built[name].persist()
         rows = frame.count()
         if rows:
-            frame.write.mode("overwrite").parquet(f"{out}/{name}")
+            writer = frame.write.mode("overwrite").format(fmt)
+            (writer.option("header", "true") if fmt == "csv" else writer).save(f"{out}/{name}")
         frame.unpersist()
         entries.append((name, position, rows, "written" if rows else "skipped_empty"))
     manifest = spark.createDataFrame(entries, "report_name string, position int, row_count bigint, status string")

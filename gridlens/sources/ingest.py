@@ -8,10 +8,7 @@ instead of adding a second copy. Nothing else is changed: duplicates,
 dangling references, text variants and sentinel values are kept.
 
 The readings table is partitioned by month of ``timestamp`` and clustered by
-building and time: rows are range-partitioned on (month, building, time), so
-each task writes a contiguous slice, and sorted within it, so Parquet
-min/max statistics on ``building_id`` and ``timestamp`` let building and
-time filters skip most row groups.
+building and time (``write_clustered``).
 """
 
 from __future__ import annotations
@@ -78,12 +75,27 @@ def _rejected(df: DataFrame, table: str) -> int:
     return df.where(~acceptance(table)).count()
 
 
-def readings_layout(df: DataFrame, partitions: int) -> DataFrame:
-    """Month column added, rows range-partitioned and sorted on (month, building, time)."""
-    with_month = df.withColumn(MONTH_COLUMN, F.date_format("timestamp", "yyyy-MM"))
-    return with_month.repartitionByRange(partitions, MONTH_COLUMN, "building_id", "timestamp").sortWithinPartitions(
-        MONTH_COLUMN, "building_id", "timestamp"
+def write_clustered(
+    df: DataFrame,
+    path: str,
+    time_col: str = "timestamp",
+    key: str = "building_id",
+    partitions: int | None = None,
+    month_col: str = MONTH_COLUMN,
+) -> None:
+    """Write ``df`` partitioned by month of ``time_col`` and clustered by ``key`` and time, replacing ``path``.
+
+    Rows are range-partitioned on (month, key, time), so each task writes one
+    contiguous slice, and sorted within it, so Parquet min/max statistics on
+    ``key`` and ``time_col`` let filters on either skip most row groups.
+    """
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = (
+        df.withColumn(month_col, F.date_format(time_col, "yyyy-MM"))
+        .repartitionByRange(parts, month_col, key, time_col)
+        .sortWithinPartitions(month_col, key, time_col)
     )
+    laid_out.write.mode("overwrite").partitionBy(month_col).parquet(path)
 
 
 def ingest_readings(
@@ -96,9 +108,7 @@ def ingest_readings(
     """Read, conform, check and write the readings delivery at ``source`` as the table at ``target``."""
     load_time = load_time or datetime.datetime.now().replace(microsecond=0)
     conformed = conform_delivery(read_delivery(spark, source, "energy_readings"), "energy_readings", load_time)
-    accepted = conformed.where(acceptance("energy_readings"))
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    readings_layout(accepted, parts).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(target)
+    write_clustered(conformed.where(acceptance("energy_readings")), target, partitions=partitions)
     written = spark.read.parquet(target).count()
     return IngestReport("energy_readings", written, _rejected(conformed, "energy_readings"))
 
