@@ -308,3 +308,27 @@ SELECT building_id, reading_id, anomaly_id, timestamp, energy_kwh, is_anomaly FR
   WHERE r.building_id IS NOT NULL)
 WHERE rn <= 1000 ORDER BY building_id, timestamp, reading_id, anomaly_id NULLS FIRST
 """
+
+
+def incident_overlap(flags: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per building: flagged readings, recorded incidents on existing readings, and how many of those the detector flagged.
+
+    Incidents are reduced to distinct reading ids before the join, so two
+    incidents on one reading count that reading once.
+    """
+    recorded = incidents.where(F.col("reading_id").isNotNull()).select("reading_id").distinct().withColumn("_recorded", F.lit(1))
+    marked = flags.where(F.col("anomaly").isNotNull()).join(recorded, "reading_id", "left")
+    is_recorded = F.col("_recorded").isNotNull()
+    return (
+        marked.groupBy("building_id")
+        .agg(
+            F.count_if(F.col("anomaly") == -1).alias("flagged_readings"),
+            F.count_if(is_recorded).alias("recorded_readings"),
+            F.count_if(is_recorded & (F.col("anomaly") == -1)).alias("recorded_and_flagged"),
+        )
+        .withColumn(
+            "recorded_flagged_percent",
+            ratio_percent(F.col("recorded_and_flagged").cast("decimal(20,0)"), F.col("recorded_readings")).cast("double"),
+        )
+        .orderBy("building_id")
+    )

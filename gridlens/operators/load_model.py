@@ -267,13 +267,13 @@ def components(frame: DataFrame, models: DataFrame) -> DataFrame:
 
 
 _BAND_SCHEMA = StructType([
-    StructField("building_id", LongType()), StructField("step", IntegerType()), StructField("half_width", DoubleType()),
+    StructField("building_id", LongType()), StructField("_t_key", LongType()), StructField("half_width", DoubleType()),
 ])
 
 
 def _band(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     if rows.empty or model.empty:
-        return pd.DataFrame({"building_id": [], "step": [], "half_width": []})
+        return pd.DataFrame({"building_id": [], "_t_key": [], "half_width": []})
     m = model.iloc[0]
     st = {c: np.full(len(rows), float(m[c])) for c in STAT_COLUMNS}
     x = np.column_stack(design(_NumpyOps, rows["t_seconds"].to_numpy(dtype=float), rows["temperature"].to_numpy(dtype=float), st))
@@ -283,7 +283,7 @@ def _band(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     future_trend = CHANGEPOINTS * 2.0 * float(changes.mean()) ** 2 * past_end**3 / 3.0
     var = float(m["sigma"]) ** 2 + np.einsum("ij,jk,ik->i", x, cov, x) + future_trend
     return pd.DataFrame({
-        "building_id": rows["building_id"].to_numpy(), "step": rows["step"].to_numpy(),
+        "building_id": rows["building_id"].to_numpy(), "_t_key": rows["_t_key"].to_numpy(),
         "half_width": Z_INTERVAL * np.sqrt(np.maximum(var, 0.0)) * float(m["y_scale"]),
     })
 
@@ -293,35 +293,72 @@ def collapse_regressors(regressors: DataFrame) -> DataFrame:
     return regressors.groupBy("building_id", "step", "ds").agg(F.avg("temperature").alias("temperature"))
 
 
-def forecast(models: DataFrame, regressors: DataFrame) -> DataFrame:
-    """``yhat`` and its 80% band for every future hour of every modelled building, clipped at 0.
+def predict(frame: DataFrame, models: DataFrame) -> DataFrame:
+    """``frame`` (``building_id, ds, temperature`` and any other columns, one row per building and ``ds``)
+    with the unclipped prediction ``_yhat`` and the band half-width ``half_width``.
 
-    The point forecast comes from the same column expressions as
+    The point prediction comes from the same column expressions as
     ``components``; only the band width (which needs the posterior
     covariance) is computed per building in a bounded cogrouped step over
-    its future hours.
+    the frame's rows of that building.
     """
-    future = collapse_regressors(regressors)
-    point = components(future, models).select("building_id", "step", "ds", F.col("yhat_raw").alias("_yhat"))
-    timed = future.select((F.col("building_id") + 0).alias("building_id"), "step", _epoch_seconds(F.col("ds")).alias("t_seconds"), "temperature")
+    key = F.unix_micros(F.col("ds").cast("timestamp"))
+    point = components(frame, models).withColumn("_t_key", key).drop(*COMPONENTS).withColumnRenamed("yhat_raw", "_yhat")
+    timed = frame.where(F.col("temperature").isNotNull()).select(
+        (F.col("building_id") + 0).alias("building_id"), key.alias("_t_key"), _epoch_seconds(F.col("ds")).alias("t_seconds"),
+        "temperature",
+    )
     widths = (
-        timed.where(F.col("temperature").isNotNull()).groupBy("building_id")
+        timed.groupBy("building_id")
         .cogroup(models.select((F.col("building_id") + 0).alias("building_id"), *STAT_COLUMNS, "sigma", "beta", "cov").groupBy("building_id"))
         .applyInPandas(_band, _BAND_SCHEMA)
     )
-    joined = point.join(widths, ["building_id", "step"], "left")
+    return point.join(widths, ["building_id", "_t_key"], "left").drop("_t_key")
+
 
-    def clip(c: Column) -> Column:
-        return F.when(c < 0, F.lit(0.0)).otherwise(c)
+def _clip(c: Column) -> Column:
+    return F.when(c < 0, F.lit(0.0)).otherwise(c)
 
-    return joined.select(
+
+def forecast(models: DataFrame, regressors: DataFrame) -> DataFrame:
+    """``yhat`` and its 80% band for every future hour of every modelled building, each clipped at 0."""
+    predicted = predict(collapse_regressors(regressors), models)
+    return predicted.select(
         "building_id", "step", "ds",
-        clip(F.col("_yhat")).alias("yhat"),
-        clip(F.col("_yhat") - F.col("half_width")).alias("yhat_lower"),
-        clip(F.col("_yhat") + F.col("half_width")).alias("yhat_upper"),
+        _clip(F.col("_yhat")).alias("yhat"),
+        _clip(F.col("_yhat") - F.col("half_width")).alias("yhat_lower"),
+        _clip(F.col("_yhat") + F.col("half_width")).alias("yhat_upper"),
     )
 
 
+def backtest(training: DataFrame, holdout_days: int = 2) -> DataFrame:
+    """Held-out accuracy per building: fit on all but the last ``holdout_days`` of its training rows, score those.
+
+    Returns per building the held-out rows compared, MAE, MAPE (over rows with
+    non-zero actuals), RMSE, mean bias and the share of actuals inside the
+    80% band. Buildings too short to fit on the earlier part drop out.
+    """
+    last = training.groupBy("building_id").agg(F.max("ds").alias("_last"))
+    cut = F.col("_last") - F.make_dt_interval(days=F.lit(holdout_days))
+    marked = training.where(F.col("building_id").isNotNull()).join(last, "building_id").withColumn("_held", F.col("ds") > cut)
+    models = fit_load_models(marked.where(~F.col("_held")).drop("_held", "_last"))
+    held = marked.where(F.col("_held") & F.col("y").isNotNull() & F.col("temperature").isNotNull())
+    points = held.groupBy("building_id", "ds").agg(F.avg("temperature").alias("temperature"))
+    predicted = predict(points, models).select("building_id", "ds", "_yhat", "half_width")
+    pairs = held.select("building_id", "ds", "y").join(predicted, ["building_id", "ds"])
+    yhat = _clip(F.col("_yhat"))
+    err = F.col("y") - yhat
+    inside = (F.col("y") >= _clip(F.col("_yhat") - F.col("half_width"))) & (F.col("y") <= _clip(F.col("_yhat") + F.col("half_width")))
+    return pairs.groupBy("building_id").agg(
+        F.count(F.lit(1)).alias("held_out_rows"),
+        F.avg(F.abs(err)).alias("mae"),
+        (F.avg(F.when(F.col("y") != 0, F.abs(err) / F.abs(F.col("y")))) * 100).alias("mape"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("mbe"),
+        F.avg(inside.cast("double")).alias("band_coverage"),
+    ).orderBy("building_id")
+
+
 def training_points(training: DataFrame) -> DataFrame:
     """One ``building_id, ds, temperature`` row per distinct training time (duplicate weather rows averaged)."""
     return training.where(F.col("building_id").isNotNull() & F.col("ds").isNotNull()).groupBy("building_id", "ds").agg(

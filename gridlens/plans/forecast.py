@@ -107,3 +107,9 @@ def forecast_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridlens.plans.jobs import run_forecast_evaluation
 
     return run_forecast_evaluation(spark, data_dir)
+
+
+def load_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the additive load model: each building's last two days predicted from the rest."""
+    p = Portfolio(spark, data_dir)
+    return load_model.backtest(forecasting.readings_with_weather(p.energy_readings, p.weather_data))

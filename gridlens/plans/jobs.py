@@ -38,14 +38,16 @@ def run_anomaly_detection(
 ) -> DataFrame:
     """Isolation-forest anomaly detection over every building.
 
-    Writes ``flags`` (score and anomaly per reading), ``by_hour``,
+    Scores are written first (``scores``), so the forest is grown and applied
+    once even though the thresholds and the flags both read them. Writes
+    ``flags`` (score and anomaly per reading), ``by_hour``,
     ``by_weekday`` and ``earliest`` (first flagged readings per building);
     returns per building the scored readings, the flagged count and share.
     """
     out = output_dir or workspace(spark, "anomaly-detection")
     readings = Portfolio(spark, data_dir).energy_readings
     z = anomalies.standardize_features(anomalies.calendar_features(readings))
-    scores = isolation_forest.isolation_scores(z, trees=trees, max_samples=max_samples, seed=seed)
+    scores = _store(isolation_forest.isolation_scores(z, trees=trees, max_samples=max_samples, seed=seed), f"{out}/scores")
     scored = scores.join(
         readings.select("reading_id", "timestamp", F.col("energy_kwh").cast("double").alias("energy_kwh")), "reading_id"
     )

@@ -111,3 +111,15 @@ def test_short_buildings_get_no_model(spark):
         "building_id long, reading_id long, weather_id long, ts string, y double, temperature double",
     ).select("building_id", "reading_id", "weather_id", F.to_timestamp_ntz("ts").alias("ds"), "y", "temperature")
     assert load_model.fit_load_models(training).count() == 0
+
+
+def test_backtest_on_the_portfolio_is_accurate_and_calibrated(spark):
+    from tests.conftest import sf_dir
+    from gridlens.plans import forecast as forecast_plans
+
+    rows = forecast_plans.load_model_backtest(spark, sf_dir("sf0.01")).collect()
+    assert rows
+    for r in rows:
+        assert r.held_out_rows > 0
+        assert r.mape < 25
+        assert 0.6 <= r.band_coverage <= 1.0
