@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -96,9 +97,47 @@ def start_running_aggregate(aggregate: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
+def _newest_snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    """The latest compacted snapshot under ``target/snapshots`` and the last batch it covers (-1 without one).
+
+    Snapshot files become visible only when their write commits, so a
+    snapshot interrupted by a failure is never read.
+    """
+    try:
+        snapshots = spark.read.parquet(f"{target}/snapshots")
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+
+
 def latest(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The current result: for each key, its values from the latest batch that changed it."""
-    updates = spark.read.option("recursiveFileLookup", "true").parquet(f"{target}/updates")
-    values = [c for c in updates.columns if c not in keys and c not in ("_batch", "batch")]
+    """The current result: for each key, its values from the latest batch that changed it.
+
+    Reads the newest compacted snapshot (if any) and only the update
+    folders of later batches; ``batch=<id>`` folders are partitions, so the
+    older ones are pruned without being listed row by row.
+    """
+    snapshot, upto = _newest_snapshot(spark, target)
+    updates = spark.read.parquet(f"{target}/updates").where(F.col("batch") > F.lit(upto)).drop("batch")
+    if snapshot is not None:
+        updates = snapshot.unionByName(updates)
+    values = [c for c in updates.columns if c not in keys and c != "_batch"]
     newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, target: str, keys: list[str]) -> int:
+    """Write the current result as a snapshot covering every batch so far; returns that batch id.
+
+    Later reads start from the snapshot, so their cost stays proportional to
+    the result plus the batches since, however long the stream has run.
+    """
+    current = latest(spark, target, keys)
+    upto = spark.read.parquet(f"{target}/updates").agg(F.max("batch")).first()[0]
+    if upto is None:
+        return -1
+    current.withColumn("_batch", F.lit(int(upto))).write.mode("overwrite").parquet(f"{target}/snapshots/upto={upto}")
+    return int(upto)

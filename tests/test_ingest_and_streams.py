@@ -78,6 +78,7 @@ def test_stream_survives_a_restart(spark, tmp_path):
     run()
     for frame in arrivals[1:]:
         frame.write.mode("append").parquet(inbox)
+    assert streaming.compact(spark, result, ["building_id", "hour"]) >= 0
     run()
     run()
     hourly = {(r.building_id, r.hour): r for r in streaming.latest(spark, result, ["building_id", "hour"]).collect()}
