@@ -69,9 +69,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        checkpoint_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if checkpoint_dir.isDefined():
-            root = checkpoint_dir.get()
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_gridlens_checkpoints"
