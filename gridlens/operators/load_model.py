@@ -11,11 +11,14 @@ building; a Spark aggregation adds them up; each building's small
 ``p × p`` system is then solved in one bounded group. No step ever holds a
 building's readings in one place, however large the building.
 
-The penalties are Gaussian priors in units of the scaled target
-(``y / max|y|``): changepoint slopes have scale 0.05, seasonal and
-temperature coefficients 10, base slope and level 5. The noise level is
-estimated from the residuals of a nearly unpenalised first solve, and the
-final solve uses the priors at that noise level (the MAP estimate). The 80%
+The priors are in units of the scaled target (``y / max|y|``): slope
+changes at the changepoints are Laplace with scale 0.05, seasonal and
+temperature coefficients Normal with scale 10, base slope and level Normal
+with scale 5. The noise level is estimated from the residuals of a nearly
+unpenalised first solve; the MAP estimate at that noise level is then found
+by iteratively reweighted ridge steps (each Laplace term replaced by the
+quadratic that touches it at the current estimate), which drives
+unneeded slope changes to zero. The 80%
 band is a normal predictive interval whose variance adds the residual
 noise, the posterior variance of the fitted curve and the variance of
 future slope changes (changes arriving at the historical rate with the
@@ -93,6 +96,8 @@ def _layout() -> list[tuple[str, str, float]]:
 
 LAYOUT = _layout()
 P = len(LAYOUT)
+CHANGEPOINT_MASK = np.array([name.startswith("changepoint_") for _, name, _ in LAYOUT])
+LAPLACE_STEPS = 25
 
 
 def design(ops, t_seconds, temperature, st) -> list:
@@ -210,8 +215,15 @@ def solve_building(sums: pd.DataFrame) -> pd.DataFrame:
 
     beta = fit(1e-8 * max(float(np.trace(a)) / P, 1.0) + precision * 1e-6)
     sigma2 = noise(beta)
-    penalised = a + np.diag(sigma2 * precision)
     beta = fit(sigma2 * precision)
+    for _ in range(LAPLACE_STEPS):
+        precision[CHANGEPOINT_MASK] = 1.0 / (PRIOR_SCALE["changepoint"] * np.maximum(np.abs(beta[CHANGEPOINT_MASK]), 1e-6))
+        updated = fit(sigma2 * precision)
+        done = np.max(np.abs(updated - beta)) < 1e-9
+        beta = updated
+        if done:
+            break
+    penalised = a + np.diag(sigma2 * precision)
     sigma2 = noise(beta)
     cov = sigma2 * np.linalg.pinv(penalised)
     return pd.DataFrame({
