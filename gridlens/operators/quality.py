@@ -198,14 +198,25 @@ DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
 )
 
 
-def iqr_outliers(df: DataFrame, columns: Sequence[str] = OUTLIER_MEASURES, k: float = 1.5, exact: bool = True) -> DataFrame:
+def iqr_outliers(
+    df: DataFrame,
+    columns: Sequence[str] = OUTLIER_MEASURES,
+    k: float = 1.5,
+    exact: bool = True,
+    quartiles: DataFrame | None = None,
+) -> DataFrame:
     """Bounds ``Q1 − k·IQR`` and ``Q3 + k·IQR`` and the count of values strictly outside, per measure.
 
     The per-measure bounds (a few rows) are joined back to the unpivoted
-    values for one counting pass over all measures.
+    values for one counting pass over all measures. ``quartiles`` (columns
+    ``measure, q25, q75``, e.g. a stored ``describe_numeric`` result) skips
+    computing them again.
     """
     long = _long_measures(df, columns)
-    q = _quartiles(long, [0.25, 0.75], exact).select("measure", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    if quartiles is None:
+        q = _quartiles(long, [0.25, 0.75], exact).select("measure", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    else:
+        q = quartiles.where(F.col("measure").isin(list(columns))).select("measure", F.col("q25").alias("q1"), F.col("q75").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     bounds = q.select("measure", "q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower_bound"), (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"))
     counted = (

@@ -41,14 +41,17 @@ def kpi_analysis_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def readings_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quality and consumption profiles of the whole readings table; returns the one-row summary."""
+    """Quality and consumption profiles of the whole readings table; returns the one-row summary.
+
+    The outlier bounds reuse the stored quartiles of the descriptive profile.
+    """
     out = output_dir or workspace(spark, "readings-profile")
     r = Portfolio(spark, data_dir).energy_readings
+    described = _publish(quality.describe_numeric(r), f"{out}/describe_numeric")
     profiles = {
         "missing_values": quality.missing_values(r),
         "duplicate_rows": quality.duplicate_rows(r),
-        "describe_numeric": quality.describe_numeric(r),
-        "iqr_outliers": quality.iqr_outliers(r),
+        "iqr_outliers": quality.iqr_outliers(r, quartiles=described),
         "quality_flag_counts": quality.quality_flag_counts(r),
         "energy_histogram": quality.energy_histogram(r),
         "building_stats": consumption.building_stats(r),

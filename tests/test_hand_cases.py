@@ -126,3 +126,11 @@ def test_distinct_scores_flag_the_upper_tail(spark):
     df = spark.createDataFrame([(i, 17, float(s)) for i, s in enumerate(scores)], "reading_id long, building_id long, score double")
     flags = anomalies.flag_anomalies(df)
     assert flags.where("anomaly = -1").count() == 701
+
+
+def test_outliers_from_stored_quartiles_match(spark):
+    df = spark.createDataFrame([(1.0, 5.0), (2.0, 6.0), (3.0, None), (4.0, 7.0), (100.0, -50.0)], "energy_kwh double, demand_kw double")
+    cols = ["energy_kwh", "demand_kw"]
+    direct = quality.iqr_outliers(df, cols).collect()
+    reused = quality.iqr_outliers(df, cols, quartiles=quality.describe_numeric(df, cols)).collect()
+    assert direct == reused
