@@ -343,3 +343,17 @@ SELECT building_id, n_pairs, mae, mape, rmse, mbe,
        ELSE 'Needs improvement' END AS grade
 FROM ({FORECAST_ACCURACY_SQL}) ORDER BY building_id
 """
+
+
+def _history_with_forecast_sql() -> str:
+    from gridlens.operators.consumption import LATEST_READINGS_SQL
+
+    return f"""
+SELECT building_id, 'actual' AS series, reading_id AS source_id, ds, y AS value, CAST(NULL AS DOUBLE) AS lower,
+       CAST(NULL AS DOUBLE) AS upper FROM ({LATEST_READINGS_SQL})
+UNION ALL
+SELECT building_id, 'forecast', forecast_id, ds, yhat, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) FROM ({STORED_FORECAST_SQL})
+"""
+
+
+HISTORY_WITH_FORECAST_SQL = _history_with_forecast_sql()

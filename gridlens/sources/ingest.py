@@ -118,6 +118,20 @@ SELECT * FROM energy_readings WHERE reading_id IS NOT NULL AND timestamp IS NOT
 """
 
 
+def _reference_ingest_sql() -> str:
+    parts = []
+    for table in REFERENCE_TABLES:
+        cond = f"{schemas.primary_key(table)} IS NOT NULL"
+        for rule_table, column in schemas.NOT_NULL_RULES:
+            if rule_table == table:
+                cond += f" AND {column} IS NOT NULL"
+        parts.append(f"SELECT '{table}' AS table_name, COUNT(*) AS rows_written FROM {table} WHERE {cond}")
+    return "\nUNION ALL\n".join(parts) + "\nORDER BY table_name"
+
+
+REFERENCE_TABLES_INGEST_SQL = _reference_ingest_sql()
+
+
 def read_readings_table(spark: SparkSession, target: str) -> DataFrame:
     """The written readings table in declared columns (the month folder column is dropped)."""
     return spark.read.parquet(target).select(*schemas.schema("energy_readings").fieldNames())

@@ -134,3 +134,17 @@ def building_directory(buildings: DataFrame) -> DataFrame:
     return buildings.select(
         "building_id", "building_name", "building_type", "floor_area_m2", "city"
     ).orderBy("building_id")
+
+
+READINGS_SLICE_SQL = """
+SELECT * FROM energy_readings WHERE building_id IN (1, 2) AND timestamp >= TIMESTAMP '2024-01-01 00:00:00'
+ORDER BY building_id, timestamp, reading_id
+"""
+
+SAMPLE_READINGS_SQL = f"""
+SELECT {", ".join(SAMPLE_COLUMNS)} FROM energy_readings ORDER BY reading_id LIMIT 100000
+"""
+
+BUILDING_DIRECTORY_SQL = """
+SELECT building_id, building_name, building_type, floor_area_m2, city FROM buildings ORDER BY building_id
+"""

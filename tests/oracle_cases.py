@@ -4,6 +4,8 @@ from gridlens.operators import anomalies, billing, consumption, forecasting, kpi
 from gridlens.plans import anomaly as anomaly_plans
 from gridlens.plans import billing as billing_plans
 from gridlens.plans import efficiency, forecast, profiling
+from gridlens.plans import reports
+from gridlens.sources import ingest, tables
 
 CASES = {
     "top_consumers": (efficiency.top_consumers, consumption.TOP_CONSUMERS_SQL),
@@ -64,5 +66,10 @@ CASES = {
     "forecast_accuracy": (forecast.forecast_accuracy, forecasting.FORECAST_ACCURACY_SQL),
     "accuracy_grade": (forecast.accuracy_grade, forecasting.ACCURACY_GRADE_SQL),
     "positional_pairs": (forecast.positional_pairs, forecasting.POSITIONAL_PAIRS_SQL),
+    "history_with_forecast": (forecast.history_with_forecast, forecasting.HISTORY_WITH_FORECAST_SQL),
+    "readings_slice": (efficiency.readings_slice, tables.READINGS_SLICE_SQL),
+    "sample_readings": (efficiency.sample_readings, tables.SAMPLE_READINGS_SQL),
+    "building_directory": (efficiency.building_directory, tables.BUILDING_DIRECTORY_SQL),
+    "reference_tables_ingest": (reports.reference_tables_ingest, ingest.REFERENCE_TABLES_INGEST_SQL),
     "forecast_evaluation_job": (forecast.forecast_evaluation_job, forecasting.FORECAST_EVALUATION_SQL),
 }
