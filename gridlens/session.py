@@ -55,7 +55,14 @@ def build_session(app_name: str = "gridlens", master: str | None = None, **conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    defaults = {
+        **REQUIRED_CONF,
+        "spark.ui.enabled": "false",
+        # Streaming aggregates keep one state row per building and hour; RocksDB keeps that state off the heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    for key, value in {**defaults, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 
