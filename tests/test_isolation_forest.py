@@ -55,3 +55,16 @@ def test_job_flags_the_upper_tail_of_each_building(spark):
         n = row.total_readings
         assert row.anomaly_count <= n - 1 - math.floor(0.99 * (n - 1))
         assert row.anomaly_count >= 0
+
+
+def test_in_place_and_bucketed_scoring_agree(spark, tmp_path):
+    z = anomalies.standardize_features(anomalies.calendar_features(_readings(spark)))
+    models_path = str(tmp_path / "models")
+    isolation_forest.fit_isolation_forests(z, trees=30).write.parquet(models_path)
+    models = spark.read.parquet(models_path)
+    assert isolation_forest.forest_bytes(models) > 0
+    in_place = isolation_forest.apply_isolation_forests(z, models)
+    bucketed = isolation_forest.apply_isolation_forests(z, models, rows_per_group=500, broadcast_limit_bytes=0)
+    a = {r.reading_id: r.score for r in in_place.collect()}
+    b = {r.reading_id: r.score for r in bucketed.collect()}
+    assert a == b and len(a) == 3801

@@ -50,6 +50,8 @@ def test_top_n_per_building_is_limited_before_the_shuffle(spark):
 
 def test_models_use_arrow_batched_python(spark):
     plan = _plan(anomaly.isolation_scores(spark, sf_dir("sf0.001")))
-    assert "FlatMapCoGroupsInPandas" in plan and "BatchEvalPython" not in plan
+    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    scoring = plan[: plan.index("MapInPandas")]
+    assert "Exchange" not in scoring.splitlines()[-1]
     plan = _plan(forecast.forecast_load(spark, sf_dir("sf0.001")))
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan
