@@ -121,7 +121,12 @@ def latest(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
     older ones are pruned without being listed row by row.
     """
     snapshot, upto = _newest_snapshot(spark, target)
-    updates = spark.read.parquet(f"{target}/updates").where(F.col("batch") > F.lit(upto)).drop("batch")
+    try:
+        updates = spark.read.parquet(f"{target}/updates").where(F.col("batch") > F.lit(upto)).drop("batch")
+    except AnalysisException:
+        if snapshot is None:
+            raise ValueError(f"{target} holds no results yet: the aggregate has not completed a batch") from None
+        updates = snapshot.limit(0)
     if snapshot is not None:
         updates = snapshot.unionByName(updates)
     values = [c for c in updates.columns if c not in keys and c != "_batch"]

@@ -3,6 +3,7 @@
 import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlens.sources import ingest
@@ -89,3 +90,8 @@ def test_stream_survives_a_restart(spark, tmp_path):
     assert len(hourly) == 2
     ids = [r.reading_id for r in ingest.read_readings_table(spark, table).collect()]
     assert sorted(ids) == [1, 2, 3, 4, 5, 6]
+
+
+def test_result_before_any_batch_is_reported(spark, tmp_path):
+    with pytest.raises(ValueError):
+        streaming.latest(spark, str(tmp_path / "nothing"), ["building_id", "hour"])
