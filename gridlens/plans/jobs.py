@@ -38,7 +38,7 @@ def run_anomaly_detection(
 ) -> DataFrame:
     """Isolation-forest anomaly detection over every building.
 
-    Scores are written first (``scores``), so the forest is grown and applied
+    The forests are stored in ``models`` and the scores in ``scores``, so the forest is grown and applied
     once even though the thresholds and the flags both read them. Writes
     ``flags`` (score and anomaly per reading), ``by_hour``,
     ``by_weekday`` and ``earliest`` (first flagged readings per building);
@@ -47,7 +47,8 @@ def run_anomaly_detection(
     out = output_dir or workspace(spark, "anomaly-detection")
     readings = Portfolio(spark, data_dir).energy_readings
     z = anomalies.standardize_features(anomalies.calendar_features(readings))
-    scores = _store(isolation_forest.isolation_scores(z, trees=trees, max_samples=max_samples, seed=seed), f"{out}/scores")
+    scores = isolation_forest.isolation_scores(z, trees=trees, max_samples=max_samples, seed=seed, model_dir=f"{out}/models")
+    scores = _store(scores, f"{out}/scores")
     scored = scores.join(
         readings.select("reading_id", "timestamp", F.col("energy_kwh").cast("double").alias("energy_kwh")), "reading_id"
     )
