@@ -95,3 +95,22 @@ def test_stream_survives_a_restart(spark, tmp_path):
 def test_result_before_any_batch_is_reported(spark, tmp_path):
     with pytest.raises(ValueError):
         streaming.latest(spark, str(tmp_path / "nothing"), ["building_id", "hour"])
+
+
+def test_clustered_layout_sorts_each_file_by_building_and_time(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    rows = spark.range(0, 2000).select(
+        (F.col("id") % 5).alias("building_id"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 3600).cast("timestamp_ntz").alias("timestamp"),
+        F.col("id").alias("reading_id"),
+    )
+    target = tmp_path / "clustered"
+    ingest.write_clustered(rows, str(target), partitions=4)
+    files = sorted(target.glob(f"{ingest.MONTH_COLUMN}=*/*.parquet"))
+    assert len({f.parent.name for f in files}) == 4
+    for f in files:
+        t = pq.read_table(f).to_pandas()
+        keys = list(zip(t["building_id"], t["timestamp"]))
+        assert keys == sorted(keys)
+    assert spark.read.parquet(str(target)).count() == 2000
