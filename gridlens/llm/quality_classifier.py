@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +118,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, options: TrainingOptio
     return np.frombuffer(rows[0].weights, np.float32) if rows else np.zeros(options.slots + 1, np.float32)
 
 
+def probability(batch: pa.RecordBatch, weights: np.ndarray, slots: int) -> np.ndarray:
+    """The chance of label 1 for each text of a batch."""
+    at, first = ngram_slots(batch, slots)
+    sums = np.concatenate([[0.0], np.cumsum(weights[at], dtype=np.float64)])[first]
+    dot = TrainingOptions.scale * np.diff(sums) / np.maximum(np.diff(first), 1) + float(weights[-1])
+    return 1 / (1 + np.exp(-np.clip(dot, -35, 35)))
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id``, ``score`` (the probability of label 1) and ``predicted`` for every row.
 
@@ -125,20 +134,28 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """
     slots = len(weights) - 1
     model = docs.sparkSession.sparkContext.broadcast(weights)
-    scale = TrainingOptions.scale
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = model.value
         for batch in (piece for whole in batches for piece in slices(whole)):
-            at, first = ngram_slots(batch, slots)
-            sums = np.concatenate([[0.0], np.cumsum(w[at], dtype=np.float64)])[first]
-            dot = scale * np.diff(sums) / np.maximum(np.diff(first), 1) + float(w[-1])
-            p = 1 / (1 + np.exp(-np.clip(dot, -35, 35)))
+            p = probability(batch, model.value, slots)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p), pa.array((p >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     return texts(docs).mapInArrow(score, "doc_id long, score double, predicted int")
 
 
+def accepted(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that the model predicts to be of quality 1."""
+    slots, columns = len(weights) - 1, docs.columns
+    model = docs.sparkSession.sparkContext.broadcast(weights)
+
+    @F.pandas_udf("boolean")
+    def good(column: pd.Series) -> pd.Series:
+        batch = pa.RecordBatch.from_arrays([pa.array(column, pa.string())], ["text"])
+        return pd.Series(np.concatenate([probability(piece, model.value, slots) >= 0.5 for piece in slices(batch)] or [np.zeros(0, bool)]))
+
+    return docs.where(good(F.coalesce("text", F.lit("")))).select(*columns)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from training: one id in three, by checksum."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))

@@ -14,9 +14,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``; a missing text counts as empty, and any other column is ignored."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+def texts(docs: DataFrame, *more: str) -> DataFrame:
+    """Only ``doc_id``, ``text`` and the columns named; a missing text counts as empty."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:

@@ -136,3 +136,14 @@ def _absorb(names: np.ndarray, eight: np.ndarray, left: np.ndarray) -> np.ndarra
     """Fold the first ``left`` (at most 8) of eight bytes into each name."""
     names = (names ^ (eight & _KEEP[np.minimum(left, 8)])) * _U(0x9E3779B97F4A7C15)
     return names ^ (names >> _U(32))
+
+
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """Words in each text, without naming them."""
+    data, offsets = text_bytes(texts)
+    inside = PLAIN[data] != 0
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    begins = offsets[:-1][np.diff(offsets) > 0]
+    starts[begins] = inside[begins]
+    return np.diff(np.concatenate([[0], np.cumsum(starts)])[offsets])
