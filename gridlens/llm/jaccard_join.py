@@ -31,7 +31,7 @@ SHINGLE_WORDS, PERCENT = 5, 75
 #: Shingles compared in one task; larger families are split into pairs of blocks of about half this size.
 TASK_SHINGLES = 2_000_000
 #: Most frequent shingles that are known to every task when it picks a set's rarest ones.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 20
 
 _U = np.uint64
 
@@ -110,15 +110,21 @@ def shared_counts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         found = holder[order[np.repeat(times > 1, times)]]
         ids, counts = np.unique(found[found != -1], return_counts=True)
         known = _unpacked(table["known"], np.int64)
-        return pa.table({
-            "doc_id": np.concatenate([known, ids]),
-            "n_shingles": np.concatenate([_unpacked(table["sizes"], np.int32).astype(np.int64), np.zeros(len(ids), np.int64)]),
-            "n_shared": np.concatenate([_unpacked(table["shared"], np.int32).astype(np.int64), counts]),
-        })
+        ids = np.concatenate([known, ids])
+        sizes = np.concatenate([_unpacked(table["sizes"], np.int32), np.zeros(len(counts), np.int32)])
+        shared = np.concatenate([_unpacked(table["shared"], np.int32), counts.astype(np.int32)])
+        order, cuts = _by_bucket(ids % buckets, buckets)
+        return pa.table({"bucket": pa.array(np.arange(buckets, dtype=np.int32)), "ids": _packed(ids[order], cuts), "sizes": _packed(sizes[order], cuts), "shared": _packed(shared[order], cuts)})
 
-    sent = docs.mapInArrow(probe, schema)
-    met = sent.groupBy("bucket").applyInArrow(meet, "doc_id long, n_shingles long, n_shared long")
-    return met.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
+    def total(table: pa.Table) -> pa.Table:
+        ids, place = np.unique(_unpacked(table["ids"], np.int64), return_inverse=True)
+        sizes = np.zeros(len(ids), np.int64)
+        np.maximum.at(sizes, place, _unpacked(table["sizes"], np.int32))
+        shared = np.bincount(place, _unpacked(table["shared"], np.int32), len(ids)).astype(np.int64)
+        return pa.table({"doc_id": ids, "n_shingles": sizes, "n_shared": shared})
+
+    met = docs.mapInArrow(probe, schema).groupBy("bucket").applyInArrow(meet, "bucket int, ids binary, sizes binary, shared binary")
+    return met.groupBy("bucket").applyInArrow(total, "doc_id long, n_shingles long, n_shared long")
 
 
 def distinct_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -146,13 +152,17 @@ def families(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            every = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
-            names, times = np.unique(every, return_counts=True)
-            often = times >= 4
-            yield pa.RecordBatch.from_arrays([pa.array(names[often].astype(np.int64)), pa.array(times[often])], ["name", "times"])
+            names, times = np.unique(np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64), return_counts=True)
+            order, cuts = _by_bucket((names % _U(buckets)).astype(np.int32), buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), _packed(names[order], cuts), _packed(times[order].astype(np.int32), cuts)], ["bucket", "names", "times"])
+
+    def often(table: pa.Table) -> pa.Table:
+        names, place = np.unique(_unpacked(table["names"], np.int64), return_inverse=True)
+        times = np.bincount(place, _unpacked(table["times"], np.int32), len(names)).astype(np.int64)
+        return pa.table({"name": names[times > 3], "times": times[times > 3]})
 
-    often = sets.mapInArrow(count, "name long, times long").groupBy("name").agg(F.sum("times").alias("times"))
-    rows = often.orderBy(F.desc("times"), "name").limit(FREQUENT).toPandas()
+    counted = sets.mapInArrow(count, "bucket int, names binary, times binary").groupBy("bucket").applyInArrow(often, "name long, times long")
+    rows = counted.orderBy(F.desc("times"), "name").limit(FREQUENT).toPandas()
     rows = rows.sort_values("name")
     frequent = sets.sparkSession.sparkContext.broadcast((rows["name"].to_numpy(np.int64), rows["times"].to_numpy(np.int64)))
 
@@ -254,6 +264,7 @@ def similar_sets(sets: DataFrame, family: DataFrame, percent: int = PERCENT) ->
         links = linked_sets(table["id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
+    dealt = dealt.repartition(4 * partitions(sets.sparkSession), "component", "i", "j")  # little data, but much work on it
     return dealt.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
 
 
