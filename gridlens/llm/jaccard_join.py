@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import connected_components
+from gridlens.llm.packing import by_bucket, one_each, packed, unpacked
 from gridlens.llm.tables import partitions, read_documents, stored, texts
 from gridlens.llm.words import LOWER, find_words, mix, sequence_names, slices, text_bytes
 
@@ -48,30 +49,6 @@ def shingle_sets(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
     return sets
 
 
-def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """One binary value for each stretch of an array."""
-    width = values.dtype.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
-
-
-def _by_bucket(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings equal buckets together, and where each of them begins."""
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
-
-
-def _one_each(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts values, where each distinct value begins in it, and how often it occurs."""
-    order = np.argsort(values)
-    ranked = values[order]
-    begin = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(values) else np.zeros(0, np.int64)
-    return order, begin, np.diff(np.append(begin, len(values)))
-
-
 def shared_counts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``n_shared``: how many of a document's shingles another row may hold too.
 
@@ -88,39 +65,39 @@ def shared_counts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             ids = np.array(batch.column("doc_id").fill_null(-1))
             sizes = np.array([len(s) for s in sets], np.int64)
             every, holder = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-            order, begin, times = _one_each(every)
+            order, begin, times = one_each(every)
             local = np.repeat(times > 1, times)
             shared = np.bincount(holder[order[local]], minlength=len(sets))
             single = np.where(times > 1, -1, ids[holder[order[begin]]])
             names = every[order[begin]]
-            order, cuts = _by_bucket((names % _U(buckets)).astype(np.int32), buckets)
-            doc_order, doc_cuts = _by_bucket(ids % buckets, buckets)
+            order, cuts = by_bucket((names % _U(buckets)).astype(np.int32), buckets)
+            doc_order, doc_cuts = by_bucket(ids % buckets, buckets)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.arange(buckets, dtype=np.int32)),
-                    _packed(ids[doc_order], doc_cuts), _packed(sizes[doc_order].astype(np.int32), doc_cuts), _packed(shared[doc_order].astype(np.int32), doc_cuts),
-                    _packed((names[order] >> _U(32)).astype(np.uint32), cuts), _packed(single[order], cuts),
+                    packed(ids[doc_order], doc_cuts), packed(sizes[doc_order].astype(np.int32), doc_cuts), packed(shared[doc_order].astype(np.int32), doc_cuts),
+                    packed((names[order] >> _U(32)).astype(np.uint32), cuts), packed(single[order], cuts),
                 ],
                 ["bucket", "known", "sizes", "shared", "rest", "holder"],
             )
 
     def meet(table: pa.Table) -> pa.Table:
-        rest, holder = _unpacked(table["rest"], np.uint32), _unpacked(table["holder"], np.int64)
-        order, _, times = _one_each(rest)
+        rest, holder = unpacked(table["rest"], np.uint32), unpacked(table["holder"], np.int64)
+        order, _, times = one_each(rest)
         found = holder[order[np.repeat(times > 1, times)]]
         ids, counts = np.unique(found[found != -1], return_counts=True)
-        known = _unpacked(table["known"], np.int64)
+        known = unpacked(table["known"], np.int64)
         ids = np.concatenate([known, ids])
-        sizes = np.concatenate([_unpacked(table["sizes"], np.int32), np.zeros(len(counts), np.int32)])
-        shared = np.concatenate([_unpacked(table["shared"], np.int32), counts.astype(np.int32)])
-        order, cuts = _by_bucket(ids % buckets, buckets)
-        return pa.table({"bucket": pa.array(np.arange(buckets, dtype=np.int32)), "ids": _packed(ids[order], cuts), "sizes": _packed(sizes[order], cuts), "shared": _packed(shared[order], cuts)})
+        sizes = np.concatenate([unpacked(table["sizes"], np.int32), np.zeros(len(counts), np.int32)])
+        shared = np.concatenate([unpacked(table["shared"], np.int32), counts.astype(np.int32)])
+        order, cuts = by_bucket(ids % buckets, buckets)
+        return pa.table({"bucket": pa.array(np.arange(buckets, dtype=np.int32)), "ids": packed(ids[order], cuts), "sizes": packed(sizes[order], cuts), "shared": packed(shared[order], cuts)})
 
     def total(table: pa.Table) -> pa.Table:
-        ids, place = np.unique(_unpacked(table["ids"], np.int64), return_inverse=True)
+        ids, place = np.unique(unpacked(table["ids"], np.int64), return_inverse=True)
         sizes = np.zeros(len(ids), np.int64)
-        np.maximum.at(sizes, place, _unpacked(table["sizes"], np.int32))
-        shared = np.bincount(place, _unpacked(table["shared"], np.int32), len(ids)).astype(np.int64)
+        np.maximum.at(sizes, place, unpacked(table["sizes"], np.int32))
+        shared = np.bincount(place, unpacked(table["shared"], np.int32), len(ids)).astype(np.int64)
         return pa.table({"doc_id": ids, "n_shingles": sizes, "n_shared": shared})
 
     met = docs.mapInArrow(probe, schema).groupBy("bucket").applyInArrow(meet, "bucket int, ids binary, sizes binary, shared binary")
@@ -153,12 +130,12 @@ def families(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, times = np.unique(np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64), return_counts=True)
-            order, cuts = _by_bucket((names % _U(buckets)).astype(np.int32), buckets)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), _packed(names[order], cuts), _packed(times[order].astype(np.int32), cuts)], ["bucket", "names", "times"])
+            order, cuts = by_bucket((names % _U(buckets)).astype(np.int32), buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), packed(names[order], cuts), packed(times[order].astype(np.int32), cuts)], ["bucket", "names", "times"])
 
     def often(table: pa.Table) -> pa.Table:
-        names, place = np.unique(_unpacked(table["names"], np.int64), return_inverse=True)
-        times = np.bincount(place, _unpacked(table["times"], np.int32), len(names)).astype(np.int64)
+        names, place = np.unique(unpacked(table["names"], np.int64), return_inverse=True)
+        times = np.bincount(place, unpacked(table["times"], np.int32), len(names)).astype(np.int64)
         return pa.table({"name": names[times > 3], "times": times[times > 3]})
 
     counted = sets.mapInArrow(count, "bucket int, names binary, times binary").groupBy("bucket").applyInArrow(often, "name long, times long")
@@ -170,8 +147,8 @@ def families(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         known, known_times = frequent.value
         for batch in batches:
             names, holders = [], []
-            for key, packed in zip(batch.column("id").to_pylist(), batch.column("shingles").to_pylist()):
-                s = np.frombuffer(packed, np.int64)
+            for key, shingles in zip(batch.column("id").to_pylist(), batch.column("shingles").to_pylist()):
+                s = np.frombuffer(shingles, np.int64)
                 times = np.zeros(len(s), np.int64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, s), len(known) - 1)
@@ -180,24 +157,24 @@ def families(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
                 names.append(s[np.lexsort((s, times))[:keep]])
                 holders.append(np.full(keep, key, np.int64))
             names, holders = np.concatenate(names), np.concatenate(holders)
-            order, begin, times = _one_each(names)
+            order, begin, times = one_each(names)
             least = np.minimum.reduceat(holders[order], begin)
             local = np.unique(np.stack([holders[order], np.repeat(least, times)]), axis=1)
             names = names[order[begin]]
-            order, cuts = _by_bucket((names.astype(np.uint64) % _U(buckets)).astype(np.int32), buckets)
-            link_order, link_cuts = _by_bucket(local[0] % buckets, buckets)
+            order, cuts = by_bucket((names.astype(np.uint64) % _U(buckets)).astype(np.int32), buckets)
+            link_order, link_cuts = by_bucket(local[0] % buckets, buckets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets, dtype=np.int32)), _packed(names[order], cuts), _packed(least[order], cuts), _packed(local[0][link_order], link_cuts), _packed(local[1][link_order], link_cuts)],
+                [pa.array(np.arange(buckets, dtype=np.int32)), packed(names[order], cuts), packed(least[order], cuts), packed(local[0][link_order], link_cuts), packed(local[1][link_order], link_cuts)],
                 ["bucket", "name", "holder", "a", "b"],
             )
 
     def meet(table: pa.Table) -> pa.Table:
-        names, holders = _unpacked(table["name"], np.int64), _unpacked(table["holder"], np.int64)
-        order, begin, times = _one_each(names)
+        names, holders = unpacked(table["name"], np.int64), unpacked(table["holder"], np.int64)
+        order, begin, times = one_each(names)
         links = np.zeros((2, 0), np.int64)
         if len(names):
             links = np.stack([holders[order], np.repeat(np.minimum.reduceat(holders[order], begin), times)])
-        links = np.unique(np.concatenate([links, np.stack([_unpacked(table["a"], np.int64), _unpacked(table["b"], np.int64)])], axis=1), axis=1)
+        links = np.unique(np.concatenate([links, np.stack([unpacked(table["a"], np.int64), unpacked(table["b"], np.int64)])], axis=1), axis=1)
         links = links[:, links[0] != links[1]]
         return pa.table({"a": links[0], "b": links[1]})
 
