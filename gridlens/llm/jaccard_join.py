@@ -56,7 +56,7 @@ def shared_counts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     raise ``n_shared`` but nothing lowers it. A shingle that a task sees in
     several documents is sent on once for all of them.
     """
-    buckets = 4 * partitions(docs.sparkSession)
+    buckets = 2 * partitions(docs.sparkSession)
     schema = "bucket int, known binary, sizes binary, shared binary, rest binary, holder binary"
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +125,7 @@ def distinct_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> tuple[DataFram
 
 def families(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``node`` and ``component`` of every set that may have a partner; sets in different components never link."""
-    buckets = 4 * partitions(sets.sparkSession)
+    buckets = 2 * partitions(sets.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,11 @@ def _pieces(table: pa.Table) -> Iterator[pa.RecordBatch]:
         yield from slices(batch)
 
 
+def _filled(table: pa.Table) -> pa.Table:
+    """Only rows that hold names, so that many groups with little for each other exchange few rows."""
+    return table.filter(pc.greater(pc.binary_length(table["names"]), 0))
+
+
 def _occurrences(windows: Windows) -> np.ndarray:
     """The first window of each stretch with one anchor."""
     if not len(windows.anchor):
@@ -85,14 +91,14 @@ def without_repeats(docs: DataFrame, parse: Parse, finish: Callable[[pa.RecordBa
     the same document. A row without an id comes before all others; rows with
     equal ids are not compared with each other. A null text is empty.
     """
-    groups = 4 * partitions(docs.sparkSession)
+    groups = 2 * partitions(docs.sparkSession)
     grouped = texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)))).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
     spread = np.arange(groups, dtype=np.int32)
 
     def send_anchors(table: pa.Table) -> pa.Table:
         anchors, _ = _own_repeats(table, parse)
         order, cuts = by_bucket((anchors % _U(groups)).astype(np.int32), groups)
-        return pa.table({"bucket": spread, "part": np.full(groups, table["part"][0].as_py(), np.int32), "names": packed(anchors[order], cuts)})
+        return _filled(pa.table({"bucket": spread, "part": np.full(groups, table["part"][0].as_py(), np.int32), "names": packed(anchors[order], cuts)}))
 
     def meet_anchors(table: pa.Table) -> pa.Table:
         names = unpacked(table["names"], np.uint64)
@@ -100,7 +106,7 @@ def without_repeats(docs: DataFrame, parse: Parse, finish: Callable[[pa.RecordBa
         order, _, times = one_each(names)
         shared = order[np.repeat(times > 1, times)]
         order, cuts = by_bucket(part[shared], groups)
-        return pa.table({"part": spread, "names": packed(names[shared][order], cuts)})
+        return _filled(pa.table({"part": spread, "names": packed(names[shared][order], cuts)}))
 
     def send_windows(table: pa.Table, shared: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -114,7 +120,7 @@ def without_repeats(docs: DataFrame, parse: Parse, finish: Callable[[pa.RecordBa
         names, first = np.unique(np.concatenate(names), return_index=True)  # pieces are in order of doc_id
         owners = np.concatenate(owners)[first]
         order, cuts = by_bucket((names % _U(groups)).astype(np.int32), groups)
-        return pa.table({"bucket": spread, "part": np.full(groups, table["part"][0].as_py(), np.int32), "names": packed(names[order], cuts), "firsts": packed(owners[order], cuts)})
+        return _filled(pa.table({"bucket": spread, "part": np.full(groups, table["part"][0].as_py(), np.int32), "names": packed(names[order], cuts), "firsts": packed(owners[order], cuts)}))
 
     def meet_windows(table: pa.Table) -> pa.Table:
         names, firsts = unpacked(table["names"], np.uint64), unpacked(table["firsts"], np.int64)
@@ -124,7 +130,7 @@ def without_repeats(docs: DataFrame, parse: Parse, finish: Callable[[pa.RecordBa
         late = least < firsts[order]
         names, least, part = names[order][late], least[late], part[order][late]
         order, cuts = by_bucket(part, groups)
-        return pa.table({"part": spread, "names": packed(names[order], cuts), "firsts": packed(least[order], cuts)})
+        return _filled(pa.table({"part": spread, "names": packed(names[order], cuts), "firsts": packed(least[order], cuts)}))
 
     def remove(table: pa.Table, earlier: pa.Table) -> pa.Table:
         if not table.num_rows:
