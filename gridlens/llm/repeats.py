@@ -128,24 +128,20 @@ def without_repeats(docs: DataFrame, parse: Parse, finish: Callable[[pa.RecordBa
         order, begin, times = one_each(names)
         least = np.repeat(np.minimum.reduceat(firsts[order], begin), times) if len(names) else firsts
         late = least < firsts[order]
-        names, least, part = names[order][late], least[late], part[order][late]
+        names, part = names[order][late], part[order][late]
         order, cuts = by_bucket(part, groups)
-        return _filled(pa.table({"part": spread, "names": packed(names[order], cuts), "firsts": packed(least[order], cuts)}))
+        return _filled(pa.table({"part": spread, "names": packed(names[order], cuts)}))
 
     def remove(table: pa.Table, earlier: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _empty(schema)
-        elsewhere, firsts = unpacked(earlier["names"], np.uint64), unpacked(earlier["firsts"], np.int64)
-        order = np.argsort(elsewhere)
-        elsewhere, firsts = elsewhere[order], firsts[order]
+        elsewhere = np.sort(unpacked(earlier["names"], np.uint64))  # each starts in a document before all of this group that hold it
         anchors, times = _own_repeats(table, parse)
         repeated, out, seen_names, seen_docs = anchors[times > 1], [], np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for piece in _pieces(table):
             windows, ids = parse(piece), piece.column("doc_id").to_numpy()
             mine = ids[windows.doc]
-            known = _listed(windows.name, elsewhere)
-            gone = np.zeros(len(mine), bool)
-            gone[known] = firsts[np.searchsorted(elsewhere, windows.name[known])] < mine[known]
+            gone = _listed(windows.name, elsewhere)
             local = np.flatnonzero(_listed(windows.anchor, repeated))
             if len(local):
                 names, first, kind = np.unique(windows.name[local], return_index=True, return_inverse=True)
@@ -165,7 +161,7 @@ def without_repeats(docs: DataFrame, parse: Parse, finish: Callable[[pa.RecordBa
     anchors = grouped.groupBy("part").applyInArrow(send_anchors, "bucket int, part int, names binary")
     shared = anchors.groupBy("bucket").applyInArrow(meet_anchors, "part int, names binary")
     windows = grouped.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(send_windows, "bucket int, part int, names binary, firsts binary")
-    earlier = windows.groupBy("bucket").applyInArrow(meet_windows, "part int, names binary, firsts binary")
+    earlier = windows.groupBy("bucket").applyInArrow(meet_windows, "part int, names binary")
     done = grouped.groupBy("part").cogroup(earlier.groupBy("part")).applyInArrow(remove, schema)
     return done.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63))))
 

@@ -36,6 +36,7 @@ ENCODINGS = (
     (r"^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.066, 1.0),
     (r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.06, 1.0),
     (r"^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz", 0.06, 1.0),
+    (r"^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.06, 1.0),
     (r"^[0-9A-Za-z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 0.055, 1.0),
     (r"^", "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz", 0.055, 1.0),
 )
