@@ -47,7 +47,9 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
-SEASONS = (("yearly", 365.25, 10, 730.0), ("weekly", 7.0, 3, 14.0), ("daily", 1.0, 4, 2.0))
+# Name, period in days, Fourier terms, and the least history in days from which the season is fitted: one whole
+# year for the yearly season, since a part of it can't be told from the trend and spoils the forecast.
+SEASONS = (("yearly", 365.25, 10, 365.0), ("weekly", 7.0, 3, 14.0), ("daily", 1.0, 4, 2.0))
 PRIOR_SCALE = {"level": 5.0, "changepoint": 0.05, "season": 10.0, "temperature": 10.0}
 INTERVAL_WIDTH = 0.8
 Z_INTERVAL = 1.2815515655446004  # standard normal quantile at 0.9: a central 80% band

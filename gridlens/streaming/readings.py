@@ -47,17 +47,26 @@ def conformed_stream(stream: DataFrame, load_time: datetime.datetime | None = No
 
 
 def start_append(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append conformed readings to the table at ``target`` (partitioned by month), exactly once per reading."""
-    writer = (
-        conformed_stream(stream)
-        .withColumn(MONTH_COLUMN, F.date_format("timestamp", "yyyy-MM"))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(MONTH_COLUMN)
-        .outputMode("append")
-    )
+    """Append conformed readings to the table at ``target`` (partitioned by month), exactly once per ``reading_id``.
+
+    The table may already hold readings from a batch ingest, and any reader
+    sees both. A batch that is repeated after a failure adds only the readings
+    that didn't reach the table the first time.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn(MONTH_COLUMN, F.date_format("timestamp", "yyyy-MM")).dropDuplicates(["reading_id"])
+        try:
+            known = batch.sparkSession.read.parquet(target).select("reading_id")
+        except AnalysisException:  # the table doesn't exist yet
+            known = None
+        if known is not None:
+            rows = rows.join(known, "reading_id", "left_anti").select(rows.columns)
+        rows.write.mode("append").partitionBy(MONTH_COLUMN).parquet(target)
+
+    writer = conformed_stream(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(target)
+    return writer.start()
 
 
 def hourly_consumption(readings: DataFrame) -> DataFrame:
