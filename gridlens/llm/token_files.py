@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from gridlens.llm.words import slices, span_names, text_bytes
 from gridlens.session import workspace
 
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
+#: Encoded parts that a Python worker remembers.
+KNOWN_PARTS = 500_000
 #: Writer settings: bytes of a row group and of a page, and the format version with delta encoding.
 LAYOUT = {
     "compression": "zstd", "parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 10),
@@ -45,20 +49,30 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def encode_texts(column: pa.Array, tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, each closed by ``end_id``, and where each text's begin. Every distinct part is encoded once."""
+def encode_texts(column: pa.Array, tokenizer, end_id: int, known: dict[int, bytes] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts, each closed by ``end_id``, and where each text's begin.
+
+    Every distinct part is encoded once; ``known`` keeps the ids of up to
+    KNOWN_PARTS parts by name for later calls.
+    """
+    known = {} if known is None else known
     data, offsets = text_bytes(column)
     cuts = _cuts(data, offsets)
     if len(data):
-        _, sample, kind = np.unique(span_names(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        parts = [raw[a:b].decode("utf-8") for a, b in zip(cuts[sample].tolist(), cuts[sample + 1].tolist())]
-        found = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        names, sample, kind = np.unique(span_names(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
+        names = names.tolist()
+        new = [k for k, name in enumerate(names) if name not in known]
+        raw, begin, end = data.tobytes(), cuts[sample].tolist(), cuts[sample + 1].tolist()
+        encoded = tokenizer.encode_batch_fast([raw[begin[k] : end[k]].decode("utf-8") for k in new], add_special_tokens=False)
+        fresh = {names[k]: np.array(e.ids, np.int32).tobytes() for k, e in zip(new, encoded)}
+        found = [known[name] if name in known else fresh[name] for name in names]
+        if len(known) + len(fresh) <= KNOWN_PARTS:
+            known.update(fresh)
     else:
         kind, found = np.zeros(0, np.int64), []
-    size = np.array([len(f) for f in found], np.int64)
+    size = np.array([len(f) // 4 for f in found], np.int64)
     begin = np.cumsum(size) - size
-    ids = np.array([i for f in found for i in f], np.int32)
+    ids = np.frombuffer(b"".join(found), np.int32)
     count = size[kind]
     before = np.concatenate([[0], np.cumsum(count)])
     starts = before[np.searchsorted(cuts[: len(kind)], offsets)] if len(kind) else np.zeros(len(offsets), np.int64)
@@ -66,6 +80,15 @@ def encode_texts(column: pa.Array, tokenizer, end_id: int) -> tuple[np.ndarray,
     return np.insert(flat, starts[1:], end_id).astype(np.int32), starts + np.arange(len(starts))
 
 
+@lru_cache(maxsize=1)
+def _loaded(model: str) -> tuple[Any, dict[int, bytes]]:
+    """The tokenizer and the parts it has encoded, kept by a Python worker from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(model), {}
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
     """Write ``doc_id``, ``n_tokens`` and ``tokens`` of every row, in order of ``doc_id`` over all files.
 
@@ -74,12 +97,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(model.value)
+        tokenizer, known = _loaded(model.value)
         for batch in (piece for whole in batches for piece in slices(whole, size=4 << 20)):
-            ids, starts = encode_texts(batch.column("text"), tokenizer, end_id)
+            ids, starts = encode_texts(batch.column("text"), tokenizer, end_id, known)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(starts)), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))], ["doc_id", "n_tokens", "tokens"])
 
     with open(tokenizer_path, encoding="utf-8") as file:
