@@ -3,6 +3,7 @@
 from gridlens.functions.expr import (
     Tariff,
     dec,
+    exact_quotient,
     hour_floor,
     money,
     ratio_percent,

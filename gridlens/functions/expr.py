@@ -38,13 +38,22 @@ def money(col: Column) -> Column:
     return F.round(col, 2).cast("decimal(38,2)")
 
 
-def ratio_percent(part: Column, whole: Column, scale: int = 2) -> Column:
-    """``part / whole × 100`` rounded to ``scale``; NULL when ``whole`` is NULL or 0.
+def exact_quotient(part: Column, whole: Column, scale: int = 2) -> Column:
+    """``part / whole`` of two decimals or integers, rounded half up once; NULL when either is NULL or ``whole`` is 0.
 
-    The factor 100 is applied before dividing so that the decimal quotient keeps
-    enough digits for the final rounding.
+    Dividing decimals rounds the quotient before ``round`` sees it, which can
+    lift a value just below a half. Here the rounding is whole-number division:
+    the quotient in units of the last place is ``(2·part + whole) div (2·whole)``.
     """
-    return F.round(F.try_divide(part * F.lit(100), whole), scale)
+    n, d = F.abs(part.cast("decimal(28,6)")), F.abs(F.nullif(whole.cast("decimal(28,6)"), F.lit(0)))
+    units = F.call_function("div", n * F.lit(2 * 10**scale) + d, d * F.lit(2))
+    sign = F.when((part < 0) == (whole < 0), F.lit(1)).otherwise(F.lit(-1))
+    return ((units * sign).cast("decimal(20,0)") * dec(Decimal(1).scaleb(-scale))).cast(f"decimal(38,{scale})")
+
+
+def ratio_percent(part: Column, whole: Column, scale: int = 2) -> Column:
+    """``part / whole × 100`` rounded half up to ``scale``; NULL when ``whole`` is NULL or 0."""
+    return exact_quotient(part.cast("decimal(26,6)") * F.lit(100), whole, scale)
 
 
 def weekday0(ts: Column) -> Column:

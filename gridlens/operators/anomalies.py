@@ -38,19 +38,26 @@ FROM energy_readings
 """
 
 
-def standardize_features(features: DataFrame) -> DataFrame:
+def feature_statistics(features: DataFrame) -> DataFrame:
+    """Mean and population deviation of the six detector features, per building."""
+    return features.where(F.col("building_id").isNotNull()).groupBy("building_id").agg(
+        *[F.avg(F.col(c).cast("double")).alias(f"_mu_{c}") for c in FEATURES],
+        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_sd_{c}") for c in FEATURES],
+    )
+
+
+def standardize_features(features: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """Per-building z-scores of the six detector features (population deviation; 0 for a constant feature).
 
     Means and deviations are one aggregated row per building joined back to
     the readings; the join is planned at run time (broadcast when the
-    per-building table is small, otherwise a skew-aware shuffle join).
+    per-building table is small, otherwise a skew-aware shuffle join). They
+    come from ``features`` itself unless stored ``statistics`` are given.
     """
+    stats = feature_statistics(features) if statistics is None else statistics
     rows = features.where(F.col("building_id").isNotNull()).select(
         "reading_id", "building_id", *[F.col(c).cast("double").alias(c) for c in FEATURES]
     )
-    stats = rows.groupBy("building_id").agg(
-        *[F.avg(c).alias(f"_mu_{c}") for c in FEATURES], *[F.stddev_pop(c).alias(f"_sd_{c}") for c in FEATURES]
-    )
     z = [
         F.when(F.col(c).isNull(), None)
         .when(F.col(f"_sd_{c}") == 0, F.lit(0.0))
@@ -310,25 +317,40 @@ WHERE rn <= 1000 ORDER BY building_id, timestamp, reading_id, anomaly_id NULLS F
 """
 
 
+def flag_stability(flags: DataFrame, other: DataFrame) -> DataFrame:
+    """Per building: scored readings, those flagged in ``flags``, and how many of these ``other`` flags too.
+
+    Only flagged readings are joined, about one in a hundred.
+    """
+    again = other.where(F.col("anomaly") == -1).select("reading_id", F.lit(1).alias("_again"))
+    kept = flags.where(F.col("anomaly") == -1).join(again, "reading_id").groupBy("building_id").agg(F.count("_again").alias("_kept"))
+    counts = flags.where(F.col("anomaly").isNotNull()).groupBy("building_id").agg(
+        F.count(F.lit(1)).alias("total_readings"), F.count_if(F.col("anomaly") == -1).alias("flagged")
+    )
+    still = F.coalesce(F.col("_kept"), F.lit(0))
+    return counts.join(kept, "building_id", "left").select(
+        "building_id", "total_readings", "flagged", still.cast("bigint").alias("still_flagged"),
+        F.try_divide(still, F.col("flagged")).alias("stable_share"),
+    )
+
+
 def incident_overlap(flags: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Per building: flagged readings, recorded incidents on existing readings, and how many of those the detector flagged.
+    """Per building: flagged readings, recorded incidents on scored readings, and how many of those fall on flagged ones.
 
-    Incidents are reduced to distinct reading ids before the join, so two
-    incidents on one reading count that reading once.
+    Several incidents on one reading count each.
     """
-    recorded = incidents.where(F.col("reading_id").isNotNull()).select("reading_id").distinct().withColumn("_recorded", F.lit(1))
+    recorded = incidents.where(F.col("reading_id").isNotNull()).groupBy("reading_id").agg(F.count(F.lit(1)).alias("_recorded"))
     marked = flags.where(F.col("anomaly").isNotNull()).join(recorded, "reading_id", "left")
-    is_recorded = F.col("_recorded").isNotNull()
     return (
         marked.groupBy("building_id")
         .agg(
             F.count_if(F.col("anomaly") == -1).alias("flagged_readings"),
-            F.count_if(is_recorded).alias("recorded_readings"),
-            F.count_if(is_recorded & (F.col("anomaly") == -1)).alias("recorded_and_flagged"),
+            F.coalesce(F.sum("_recorded"), F.lit(0)).alias("recorded_incidents"),
+            F.coalesce(F.sum(F.when(F.col("anomaly") == -1, F.col("_recorded"))), F.lit(0)).alias("recorded_and_flagged"),
         )
         .withColumn(
             "recorded_flagged_percent",
-            ratio_percent(F.col("recorded_and_flagged").cast("decimal(20,0)"), F.col("recorded_readings")).cast("double"),
+            ratio_percent(F.col("recorded_and_flagged").cast("decimal(20,0)"), F.col("recorded_incidents")).cast("double"),
         )
         .orderBy("building_id")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import Tariff, dec, money, ratio_percent
+from gridlens.operators.cleaning import CLEAN_READINGS_SQL
 
 DEFAULT_TARIFF = Tariff()
 
@@ -236,3 +237,85 @@ FROM (SELECT p.peak_id, b.building_name, p.peak_date, p.demand_kw,
       FROM peak_demand p JOIN buildings b ON p.building_id = b.building_id)
 ORDER BY demand_charge_eur DESC NULLS LAST, peak_id LIMIT 10
 """
+
+
+def tariffs_on(dates: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """``dates`` (distinct ``building_id``, ``date``) with the building's tariff of that date, if it has one.
+
+    Of several tariffs the one that began last applies, then the larger id; a
+    missing bound is open.
+    """
+    prices = F.struct("price_per_kwh", "peak_price_per_kwh", "offpeak_price_per_kwh", "daily_fixed_fee", "demand_charge_per_kwh")
+    valid = F.coalesce(F.col("effective_from") <= F.col("date"), F.lit(True)) & F.coalesce(F.col("date") <= F.col("effective_to"), F.lit(True))
+    found = dates.join(tariffs, "building_id").where(valid & F.col("date").isNotNull())
+    return found.groupBy("building_id", "date").agg(F.max_by(prices, F.struct("effective_from", "tariff_id")).alias("tariff")).select("building_id", "date", "tariff.*")
+
+
+def tariff_bills(readings: DataFrame, tariffs: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Each building's monthly bill by its own tariffs: energy, daily fees and demand charge.
+
+    Readings are summed per building, date and peak flag first, so prices meet
+    a few rows a day. ``unpriced_readings`` counts readings whose energy has no
+    price. Each part is rounded to cents before the parts are added.
+    """
+    used = readings.groupBy("building_id", F.to_date("timestamp").alias("date"), "is_peak_flag").agg(
+        F.sum("energy_kwh").alias("kwh"), F.count("energy_kwh").alias("n")
+    )
+    own = F.when(F.col("is_peak_flag"), F.col("peak_price_per_kwh")).when(~F.col("is_peak_flag"), F.col("offpeak_price_per_kwh"))
+    price = F.coalesce(own, F.col("price_per_kwh"))
+    priced = used.join(tariffs_on(used.select("building_id", "date").distinct(), tariffs), ["building_id", "date"], "left")
+    days = priced.groupBy("building_id", "date").agg(
+        F.sum("kwh").alias("kwh"), F.sum(F.col("kwh") * price).alias("cost"), F.max("daily_fixed_fee").alias("fee"),
+        F.sum(F.when(price.isNull(), F.col("n")).otherwise(0)).alias("unpriced"),
+    )
+    months = days.groupBy("building_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.sum("kwh").alias("kwh"), F.sum("cost").alias("cost"), F.sum("fee").alias("fee"), F.sum("unpriced").alias("unpriced"),
+        F.last_day(F.max("date")).alias("date"),
+    )
+    rates = tariffs_on(months.select("building_id", "date"), tariffs).select("building_id", "date", "demand_charge_per_kwh")
+
+    def cents(amount):
+        return F.coalesce(money(amount), dec("0.00").cast("decimal(38,2)"))
+
+    parts = months.join(rates, ["building_id", "date"], "left").join(monthly_peaks(peaks), ["building_id", "year", "month"], "left").select(
+        "building_id", "year", "month",
+        F.coalesce(F.col("kwh"), F.lit(0)).cast("decimal(38,3)").alias("energy_kwh"),
+        cents(F.col("cost")).alias("energy_cost_eur"),
+        cents(F.col("fee")).alias("fixed_fee_eur"),
+        cents(F.col("monthly_max_demand_kw") * F.col("demand_charge_per_kwh")).alias("demand_charge_eur"),
+        F.col("unpriced").alias("unpriced_readings"),
+    )
+    total = F.col("energy_cost_eur") + F.col("fixed_fee_eur") + F.col("demand_charge_eur")
+    return parts.withColumn("total_bill_eur", total.cast("decimal(38,2)")).select(
+        *parts.columns[:-1], "total_bill_eur", "unpriced_readings"
+    )
+
+
+TARIFF_BILLS_SQL = """
+WITH r AS (""" + CLEAN_READINGS_SQL + """),
+p AS (SELECT r.reading_id, r.building_id, CAST(r.timestamp AS DATE) AS date, r.energy_kwh, t.daily_fixed_fee,
+             COALESCE(CASE WHEN r.is_peak_flag THEN t.peak_price_per_kwh WHEN NOT r.is_peak_flag THEN t.offpeak_price_per_kwh END,
+                      t.price_per_kwh) AS price
+      FROM r LEFT JOIN energy_tariffs t ON t.building_id = r.building_id
+           AND COALESCE(t.effective_from <= CAST(r.timestamp AS DATE), TRUE) AND COALESCE(t.effective_to >= CAST(r.timestamp AS DATE), TRUE)
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY r.reading_id ORDER BY t.effective_from DESC NULLS LAST, t.tariff_id DESC NULLS LAST) = 1),
+f AS (SELECT building_id, YEAR(date) AS year, MONTH(date) AS month, SUM(daily_fixed_fee) AS fee
+      FROM (SELECT DISTINCT building_id, date, daily_fixed_fee FROM p) GROUP BY 1, 2, 3),
+m AS (SELECT building_id, YEAR(date) AS year, MONTH(date) AS month, LAST_DAY(MAX(date)) AS last, SUM(energy_kwh) AS kwh,
+             SUM(energy_kwh * price) AS cost, COUNT(*) FILTER (WHERE energy_kwh IS NOT NULL AND price IS NULL) AS unpriced
+      FROM p GROUP BY 1, 2, 3),
+d AS (SELECT m.building_id, m.year, m.month, t.demand_charge_per_kwh AS rate
+      FROM m JOIN energy_tariffs t ON t.building_id = m.building_id
+           AND COALESCE(t.effective_from <= m.last, TRUE) AND COALESCE(t.effective_to >= m.last, TRUE)
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY m.building_id, m.last ORDER BY t.effective_from DESC NULLS LAST, t.tariff_id DESC) = 1),
+b AS (SELECT m.building_id, CAST(m.year AS INTEGER) AS year, CAST(m.month AS INTEGER) AS month,
+             CAST(COALESCE(m.kwh, 0) AS DECIMAL(38, 3)) AS energy_kwh,
+             CAST(COALESCE(ROUND(m.cost, 2), 0) AS DECIMAL(38, 2)) AS energy_cost_eur,
+             CAST(COALESCE(f.fee, 0) AS DECIMAL(38, 2)) AS fixed_fee_eur,
+             CAST(COALESCE(ROUND(k.monthly_max_demand_kw * d.rate, 2), 0) AS DECIMAL(38, 2)) AS demand_charge_eur, m.unpriced
+      FROM m JOIN f USING (building_id, year, month) LEFT JOIN d USING (building_id, year, month)
+           LEFT JOIN (""" + MONTHLY_PEAKS_SQL + """) k USING (building_id, year, month))
+SELECT building_id, year, month, energy_kwh, energy_cost_eur, fixed_fee_eur, demand_charge_eur,
+       CAST(energy_cost_eur + fixed_fee_eur + demand_charge_eur AS DECIMAL(38, 2)) AS total_bill_eur, unpriced AS unpriced_readings
+FROM b
+"""

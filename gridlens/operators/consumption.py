@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions import round_to, weekday0
+from gridlens.functions import exact_quotient, round_to, weekday0
 
 
 def _named(per_building: DataFrame, buildings: DataFrame, *columns: str) -> DataFrame:
@@ -45,15 +45,11 @@ def building_stats(readings: DataFrame, k: int = 10) -> DataFrame:
         readings.where(F.col("building_id").isNotNull())
         .groupBy("building_id")
         .agg(
-            F.sum("energy_kwh").alias("total_kwh"),
-            F.avg("energy_kwh").alias("mean_kwh"),
-            F.max("energy_kwh").alias("max_kwh"),
-            F.avg("demand_kw").alias("mean_kw"),
-            F.max("demand_kw").alias("max_kw"),
-        )
-        .select(
-            "building_id",
-            *[round_to(F.col(c), 2, "double").alias(c) for c in ("total_kwh", "mean_kwh", "max_kwh", "mean_kw", "max_kw")],
+            round_to(F.sum("energy_kwh"), 2, "double").alias("total_kwh"),
+            exact_quotient(F.sum("energy_kwh"), F.count("energy_kwh")).cast("double").alias("mean_kwh"),
+            round_to(F.max("energy_kwh"), 2, "double").alias("max_kwh"),
+            exact_quotient(F.sum("demand_kw"), F.count("demand_kw")).cast("double").alias("mean_kw"),
+            round_to(F.max("demand_kw"), 2, "double").alias("max_kw"),
         )
     )
     return stats.orderBy(F.desc_nulls_last("total_kwh"), "building_id").limit(k)
@@ -108,10 +104,14 @@ FROM energy_readings WHERE energy_kwh IS NOT NULL AND temperature_celsius IS NOT
 
 
 def hourly_profile(readings: DataFrame) -> DataFrame:
-    """Mean interval kWh by hour of day over all readings."""
+    """Mean interval kWh by hour of day over all readings.
+
+    The mean is a quotient of whole watt-hours, so hours with equal means get equal doubles.
+    """
+    watt_hours = (F.sum("energy_kwh") * F.lit(1000)).cast("double")
     return (
         readings.groupBy(F.hour("timestamp").alias("hour"))
-        .agg(F.avg(F.col("energy_kwh").cast("double")).alias("mean_kwh"))
+        .agg(F.try_divide(watt_hours, F.count("energy_kwh") * F.lit(1000)).alias("mean_kwh"))
         .orderBy("hour")
     )
 
@@ -209,6 +209,42 @@ GROUP BY 1, 2, 3, 4 ORDER BY 2, 1, 3, 4
 """
 
 
+def weather_normalised(
+    readings: DataFrame, weather: DataFrame, buildings: DataFrame, effects: DataFrame, reference_temperature: float | None = None
+) -> DataFrame:
+    """Monthly energy as it would have been at a reference temperature.
+
+    ``effects`` holds each building's ``effect_kwh_per_degree`` per reading.
+    The reference is the building's own mean temperature unless one is given.
+    Readings are counted per day before the day's temperature is attached.
+    """
+    days = readings.groupBy("building_id", F.to_date("timestamp").alias("_date")).agg(F.count("energy_kwh").alias("_n"))
+    warmth = weather.groupBy("building_id", F.col("weather_date").alias("_date")).agg(
+        F.avg(F.col("temperature_avg").cast("double")).alias("_t")
+    )
+    known = days.join(warmth, ["building_id", "_date"]).where("_t IS NOT NULL AND _n > 0")
+    months = known.groupBy("building_id", F.year("_date").alias("year"), F.month("_date").alias("month")).agg(
+        F.sum("_n").alias("complete_readings"), F.sum(F.col("_n") * F.col("_t")).alias("_warmth")
+    )
+    own = months.groupBy("building_id").agg((F.sum("_warmth") / F.sum("complete_readings")).alias("_own"))
+    reference = F.col("_own") if reference_temperature is None else F.lit(float(reference_temperature))
+    excess = F.col("_warmth") - F.col("complete_readings") * F.col("reference_temperature")
+    return (
+        monthly_consumption(readings, buildings)
+        .join(months, ["building_id", "year", "month"], "left")
+        .join(own, "building_id", "left")
+        .join(effects, "building_id", "left")
+        .withColumn("reference_temperature", reference)
+        .select(
+            "building_id", "year", "month", "monthly_kwh",
+            F.coalesce("complete_readings", F.lit(0).cast("bigint")).alias("complete_readings"),
+            (F.col("_warmth") / F.col("complete_readings")).alias("mean_temperature"),
+            "reference_temperature", "effect_kwh_per_degree",
+            (F.col("monthly_kwh").cast("double") - F.col("effect_kwh_per_degree") * F.coalesce(excess, F.lit(0.0))).alias("normalised_kwh"),
+        )
+    )
+
+
 def top_building_trends(monthly: DataFrame, k: int = 5) -> DataFrame:
     """Monthly rows of the ``k`` buildings with the largest sum of rounded monthly kWh.
 

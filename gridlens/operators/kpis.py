@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions import Tariff, dec, money
+from gridlens.functions import Tariff, dec, exact_quotient, money, ratio_percent
 
 DEFAULT_TARIFF = Tariff()
 
@@ -29,7 +29,8 @@ def load_factor(readings: DataFrame, buildings: DataFrame, interval_hours: str =
     per_building = readings.groupBy("building_id").agg(
         F.sum("energy_kwh").alias("total"),
         F.max("demand_kw").alias("peak"),
-        F.avg("demand_kw").alias("avg_demand"),
+        F.sum("demand_kw").alias("demand"),
+        F.count("demand_kw").alias("demands"),
         F.count(F.lit(1)).alias("total_intervals"),
     )
     hours = F.col("total_intervals") * dec(interval_hours)
@@ -45,10 +46,10 @@ def load_factor(readings: DataFrame, buildings: DataFrame, interval_hours: str =
             "building_id", "building_name",
             money(F.col("total")).alias("total_kwh"),
             money(F.col("peak")).alias("peak_demand"),
-            money(F.col("avg_demand")).alias("avg_demand"),
+            exact_quotient(F.col("demand"), F.col("demands")).alias("avg_demand"),
             "total_intervals",
             F.round(hours, 0).cast("decimal(38,0)").alias("total_hours"),
-            money(F.try_divide(F.col("total") * F.lit(100), divisor)).alias("load_factor_percent"),
+            ratio_percent(F.col("total"), divisor).alias("load_factor_percent"),
             rating.alias("efficiency_rating"),
         )
         .orderBy(F.asc_nulls_last("load_factor_percent"), "building_id")
@@ -121,7 +122,7 @@ def energy_use_intensity(readings: DataFrame, buildings: DataFrame) -> DataFrame
         .select(
             "building_id", "building_name", "building_type", "floor_area_m2",
             money(F.col("kwh")).alias("total_kwh"),
-            money(F.try_divide(F.col("kwh"), F.col("floor_area_m2"))).alias("eui_kwh_per_m2"),
+            exact_quotient(F.col("kwh"), F.col("floor_area_m2")).alias("eui_kwh_per_m2"),
         )
         .orderBy(F.desc_nulls_first("eui_kwh_per_m2"), "building_id")
     )
@@ -189,12 +190,12 @@ def kpi_summary(
     """Minimum, maximum and mean of each KPI over its own rows, rounded to 2."""
 
     def one(df: DataFrame, column: str) -> DataFrame:
-        value = F.col(column).cast("double")
+        value = F.col(column)
         return df.agg(
             F.lit(column).alias("kpi"),
-            F.round(F.min(value), 2).alias("min_value"),
-            F.round(F.max(value), 2).alias("max_value"),
-            F.round(F.avg(value), 2).alias("avg_value"),
+            F.round(F.min(value), 2).cast("double").alias("min_value"),
+            F.round(F.max(value), 2).cast("double").alias("max_value"),
+            exact_quotient(F.sum(value), F.count(value)).cast("double").alias("avg_value"),
         )
 
     return (
@@ -236,7 +237,8 @@ def _kpi_summary_sql() -> str:
     ]
     return "\nUNION ALL\n".join(
         f"SELECT '{kpi}' AS kpi, ROUND(MIN(CAST({kpi} AS DOUBLE)), 2) AS min_value, "
-        f"ROUND(MAX(CAST({kpi} AS DOUBLE)), 2) AS max_value, ROUND(AVG(CAST({kpi} AS DOUBLE)), 2) AS avg_value "
+        f"ROUND(MAX(CAST({kpi} AS DOUBLE)), 2) AS max_value, "
+        f"CAST({_duck_round_half_up(f'CAST(SUM({kpi}) * 100 AS HUGEINT)', f'CAST(COUNT({kpi}) * 100 AS HUGEINT)', 2)} AS DOUBLE) AS avg_value "
         f"FROM ({sql})"
         for kpi, sql in parts
     )

@@ -100,6 +100,8 @@ LAYOUT = _layout()
 P = len(LAYOUT)
 CHANGEPOINT_MASK = np.array([name.startswith("changepoint_") for _, name, _ in LAYOUT])
 LAPLACE_STEPS = 25
+#: Buildings whose sums a task holds (about 32 kB each) before it sends them on.
+BUILDINGS_HELD = 1000
 
 
 def design(ops, t_seconds, temperature, st) -> list:
@@ -168,6 +170,19 @@ def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per task and building: upper triangle of ``[X y]ᵀ[X y]`` (index ``P`` is y) and the row count."""
     acc: dict[int, np.ndarray] = {}
     counts: dict[int, int] = {}
+    iu, ju = np.triu_indices(P + 1)
+
+    def sent() -> Iterator[pd.DataFrame]:
+        for key, m in acc.items():
+            yield pd.DataFrame({
+                "building_id": np.full(iu.size + 1, key, dtype=np.int64),
+                "i": np.append(iu, P + 1).astype(np.int32),
+                "j": np.append(ju, P + 1).astype(np.int32),
+                "v": np.append(m[iu, ju], float(counts[key])),
+            })
+        acc.clear()
+        counts.clear()
+
     for pdf in batches:
         for building, part in pdf.groupby("building_id", sort=False):
             st = {c: part[c].to_numpy(dtype=float) for c in STAT_COLUMNS}
@@ -178,14 +193,9 @@ def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             key = int(building)
             acc[key] = acc.get(key, 0.0) + xy.T @ xy
             counts[key] = counts.get(key, 0) + len(part)
-    iu, ju = np.triu_indices(P + 1)
-    for key, m in acc.items():
-        yield pd.DataFrame({
-            "building_id": np.full(iu.size + 1, key, dtype=np.int64),
-            "i": np.append(iu, P + 1).astype(np.int32),
-            "j": np.append(ju, P + 1).astype(np.int32),
-            "v": np.append(m[iu, ju], float(counts[key])),
-        })
+            if len(acc) >= BUILDINGS_HELD:
+                yield from sent()
+    yield from sent()
 
 
 SOLUTION_SCHEMA = StructType([
@@ -252,6 +262,12 @@ def fit_load_models(training: DataFrame) -> DataFrame:
     return stats.join(solutions, "building_id")
 
 
+def temperature_effects(models: DataFrame) -> DataFrame:
+    """Per building: the fitted change in kWh per reading for each degree."""
+    effect = F.element_at("beta", -1) * F.col("y_scale") / F.col("temp_sd")
+    return models.select("building_id", effect.alias("effect_kwh_per_degree"))
+
+
 def _stat_columns() -> dict[str, Column]:
     return {c: F.col(c) for c in STAT_COLUMNS}
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from gridlens import schemas
+from gridlens.functions import dec
 from gridlens.functions.quantiles import exact_quantiles
 
 READING_MEASURES = ("energy_kwh", "demand_kw", "temperature_celsius", "humidity_percent")
@@ -163,8 +164,9 @@ def _quartiles(long: DataFrame, probabilities: Sequence[float], exact: bool) ->
 
 
 def _in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("measure"))
-    return df.orderBy(order)
+    """One row per measure in the order of ``columns``, also for measures that ``df`` has no row of."""
+    names = df.sparkSession.range(1).select(F.posexplode(F.array(*[F.lit(c) for c in columns])).alias("_place", "measure"))
+    return names.join(df, "measure", "left").orderBy("_place").select(df.columns)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] = READING_MEASURES, exact: bool = True) -> DataFrame:
@@ -186,7 +188,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = READING_MEASURES, e
         "measure", "count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
         F.col("q2").alias("q75"), "max",
     )
-    return _in_order(out, columns)
+    return _in_order(out, columns).withColumn("count", F.coalesce("count", F.lit(0).cast("bigint")))
 
 
 DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
@@ -226,9 +228,9 @@ def iqr_outliers(
         .agg(F.count_if((F.col("_v") < F.col("lower_bound")) | (F.col("_v") > F.col("upper_bound"))).alias("outlier_count"))
     )
     out = bounds.join(counted, "measure", "left").select(
-        "measure", "q1", "q3", "lower_bound", "upper_bound", F.coalesce("outlier_count", F.lit(0)).cast("bigint").alias("outlier_count")
+        "measure", "q1", "q3", "lower_bound", "upper_bound", "outlier_count"
     )
-    return _in_order(out, columns)
+    return _in_order(out, columns).withColumn("outlier_count", F.coalesce("outlier_count", F.lit(0).cast("bigint")))
 
 
 IQR_OUTLIERS_SQL = "\nUNION ALL\n".join(
@@ -259,26 +261,29 @@ GROUP BY 1 ORDER BY count DESC, quality_flag
 def energy_histogram(readings: DataFrame, bins: int = 50, column: str = "energy_kwh") -> DataFrame:
     """Equal-width bins from min to max (last bin closed), empty bins kept.
 
-    A constant column is widened by 0.5 each way. The one-row range is
-    broadcast; only per-bin counts are shuffled.
+    A constant column is widened by 0.5 each way. Bins are decided in decimals
+    (of up to six places), so a value on an edge opens its bin. The one-row
+    range is broadcast; only per-bin counts are shuffled.
     """
-    v = F.col(column).cast("double")
+    v = F.col(column).cast("decimal(20,6)")
     values = readings.select(v.alias("_v")).where(F.col("_v").isNotNull())
     rng = values.agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0")).where(F.col("_lo0").isNotNull())
     rng = rng.select(
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
+        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - dec("0.5")).otherwise(F.col("_lo0")).alias("_lo"),
+        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + dec("0.5")).otherwise(F.col("_hi0")).alias("_hi"),
     )
-    bin_of = F.least(F.floor((F.col("_v") - F.col("_lo")) * F.lit(bins) / (F.col("_hi") - F.col("_lo"))).cast("int") + 1, F.lit(bins))
+    position = F.call_function("div", (F.col("_v") - F.col("_lo")) * F.lit(bins), F.col("_hi") - F.col("_lo"))
+    bin_of = F.least(position.cast("int") + 1, F.lit(bins))
     counts = values.crossJoin(F.broadcast(rng)).groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
+    low, high = F.col("_lo").cast("double"), F.col("_hi").cast("double")
+    width = (high - low) / F.lit(bins)
     grid = rng.select("_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (
         grid.join(counts, "bin", "left")
         .select(
             "bin",
-            (F.col("_lo") + (F.col("bin") - 1) * width).alias("bin_start"),
-            (F.col("_lo") + F.col("bin") * width).alias("bin_end"),
+            (low + (F.col("bin") - 1) * width).alias("bin_start"),
+            (low + F.col("bin") * width).alias("bin_end"),
             F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         )
         .orderBy("bin")
@@ -286,11 +291,11 @@ def energy_histogram(readings: DataFrame, bins: int = 50, column: str = "energy_
 
 
 ENERGY_HISTOGRAM_SQL = """
-WITH v AS (SELECT CAST(energy_kwh AS DOUBLE) AS v FROM energy_readings WHERE energy_kwh IS NOT NULL),
+WITH v AS (SELECT CAST(energy_kwh * 1000 AS BIGINT) AS v FROM energy_readings WHERE energy_kwh IS NOT NULL),
 r0 AS (SELECT MIN(v) AS lo0, MAX(v) AS hi0 FROM v HAVING MIN(v) IS NOT NULL),
-r AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r0),
-c AS (SELECT LEAST(CAST(FLOOR((v.v - r.lo) * 50 / (r.hi - r.lo)) AS INTEGER) + 1, 50) AS bin, COUNT(*) AS n FROM v, r GROUP BY 1),
-g AS (SELECT CAST(range AS INTEGER) AS bin, lo, hi FROM r, range(1, 51))
+r AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 500 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 500 ELSE hi0 END AS hi FROM r0),
+c AS (SELECT LEAST(CAST((v.v - r.lo) * 50 // (r.hi - r.lo) AS INTEGER) + 1, 50) AS bin, COUNT(*) AS n FROM v, r GROUP BY 1),
+g AS (SELECT CAST(range AS INTEGER) AS bin, lo / 1000 AS lo, hi / 1000 AS hi FROM r, range(1, 51))
 SELECT g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / 50) AS bin_start, g.lo + g.bin * ((g.hi - g.lo) / 50) AS bin_end,
        CAST(COALESCE(c.n, 0) AS BIGINT) AS count
 FROM g LEFT JOIN c ON g.bin = c.bin ORDER BY g.bin

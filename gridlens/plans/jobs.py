@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import ratio_percent
-from gridlens.operators import anomalies, forecasting, isolation_forest, load_model
+from gridlens.operators import anomalies, billing, cleaning, consumption, forecasting, isolation_forest, load_model
 from gridlens.session import workspace
 from gridlens.sources import forecast_store
 from gridlens.sources.tables import Portfolio
@@ -83,11 +83,10 @@ def run_load_forecast(
     """Fit every building's load model, forecast 48 hours and store the forecasts.
 
     ``store_path`` is the forecast store to update; without one, a store is
-    created from the folder's ``energy_forecasts`` table. Future hours must
-    all have a temperature (recorded or the last-day fallback): buildings with
-    any hour lacking one are listed in ``missing_temperatures`` and keep
-    their old forecasts, as do buildings too short to model. Returns the rows
-    this run stored.
+    created from the folder's ``energy_forecasts`` table. A future hour without
+    a recorded or last-day temperature takes the building's mean training
+    temperature, and is listed in ``missing_temperatures``. Buildings too short
+    to model keep their old forecasts. Returns the rows this run stored.
     """
     out = output_dir or workspace(spark, "load-forecast")
     p = Portfolio(spark, data_dir)
@@ -103,10 +102,60 @@ def run_load_forecast(
     )
     missing = forecasting.missing_future_temperatures(regressors).join(models.select("building_id"), "building_id", "left_semi")
     missing = _store(missing, f"{out}/missing_temperatures")
-    usable = regressors.join(missing.select("building_id").distinct(), "building_id", "left_anti")
-    predicted = _store(load_model.forecast(models, usable), f"{out}/forecast")
+    complete = regressors.join(models.select("building_id", "temp_mean"), "building_id").withColumn(
+        "temperature", F.coalesce("temperature", "temp_mean")
+    )
+    predicted = _store(load_model.forecast(models, complete), f"{out}/forecast")
     records = forecasting.forecast_records(predicted, model_name=model_name)
-    return forecast_store.replace(spark, store_path, records).orderBy("building_id", "forecast_timestamp")
+    written = forecast_store.replace(spark, store_path, records)
+    return written.drop("created_at").orderBy("building_id", "forecast_timestamp")
+
+
+def run_readings_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the readings table; writes ``clean``, ``quarantined`` and the ``report`` of rows by status.
+
+    Returns the clean readings. Statuses are stored once and split from there.
+    """
+    out = output_dir or workspace(spark, "readings-cleaning")
+    p = Portfolio(spark, data_dir)
+    marked = _store(cleaning.mark_readings(p.energy_readings, p.buildings), f"{out}/marked", "status")
+    marked.where("status = 'quarantined'").drop("status").write.mode("overwrite").parquet(f"{out}/quarantined")
+    marked.groupBy("status").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out}/report")
+    return _store(cleaning.repair_values(marked.where("status = 'kept'").drop("status")), f"{out}/clean")
+
+
+def run_tariff_billing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the readings, bill every building and month by its own tariffs, and write the ``bills``."""
+    out = output_dir or workspace(spark, "tariff-billing")
+    p = Portfolio(spark, data_dir)
+    clean = run_readings_cleaning(spark, data_dir, f"{out}/readings")
+    return _store(billing.tariff_bills(clean, p.energy_tariffs, p.peak_demand), f"{out}/bills")
+
+
+def run_score_stability(
+    spark: SparkSession, data_dir: str, seeds: tuple[int, int] = (42, 43), output_dir: str | None = None
+) -> DataFrame:
+    """Flag every reading with forests of two seeds and compare the flags per building."""
+    out = output_dir or workspace(spark, "score-stability")
+    readings = Portfolio(spark, data_dir).energy_readings
+    z = _store(anomalies.standardize_features(anomalies.calendar_features(readings)), f"{out}/features")
+    flags = []
+    for place, seed in enumerate(seeds):
+        scores = isolation_forest.isolation_scores(z, seed=seed, model_dir=f"{out}/models-{place}")
+        flags.append(_store(anomalies.flag_anomalies(_store(scores, f"{out}/scores-{place}")), f"{out}/flags-{place}"))
+    return anomalies.flag_stability(*flags)
+
+
+def run_weather_normalisation(
+    spark: SparkSession, data_dir: str, reference_temperature: float | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Monthly energy adjusted to a reference temperature by each building's fitted load model."""
+    out = output_dir or workspace(spark, "weather-normalisation")
+    p = Portfolio(spark, data_dir)
+    models = _store(load_model.fit_load_models(forecasting.readings_with_weather(p.energy_readings, p.weather_data)), f"{out}/models")
+    return consumption.weather_normalised(
+        p.energy_readings, p.weather_data, p.buildings, load_model.temperature_effects(models), reference_temperature
+    )
 
 
 def run_forecast_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

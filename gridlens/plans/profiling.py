@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens import schemas
-from gridlens.operators import consumption, quality
+from gridlens.operators import cleaning, consumption, quality
 from gridlens.sources.tables import Portfolio
 
 
@@ -104,3 +104,9 @@ SELECT c.total_buildings, c.total_readings, p.hour AS peak_hour, p.mean_kwh AS p
        t.correlation AS energy_temperature_correlation
 FROM c CROSS JOIN t LEFT JOIN p ON TRUE
 """
+
+
+def meter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every interruption of a building's metering."""
+    p = Portfolio(spark, data_dir)
+    return cleaning.meter_gaps(p.energy_readings, p.buildings)

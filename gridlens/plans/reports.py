@@ -107,9 +107,14 @@ def report_workbook_export(
 
 
 def readings_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the folder's readings delivery into a month-partitioned table and read it back."""
-    target = f"{output_dir or workspace(spark, 'readings-ingest')}/energy_readings"
-    ingest.ingest_readings(spark, table_path(data_dir, "energy_readings"), target)
+    """Ingest the folder's readings delivery into a month-partitioned table and read it back.
+
+    The numbers of rows written and rejected are stored beside it in ``report``.
+    """
+    out = output_dir or workspace(spark, "readings-ingest")
+    target = f"{out}/energy_readings"
+    report = ingest.ingest_readings(spark, table_path(data_dir, "energy_readings"), target)
+    ingest.reports_frame(spark, [report]).write.mode("overwrite").parquet(f"{out}/report")
     return ingest.read_readings_table(spark, target)
 
 

@@ -1,73 +1,79 @@
-"""The stored-forecast table: Parquet in hash buckets of ``building_id``, replaced building by building.
-
-Every building's rows live in exactly one bucket folder. Replacing the
-forecasts of a set of buildings rewrites only the buckets those buildings
-fall in: each affected bucket is rebuilt from its rows of other buildings
-plus the new rows, staged under the checkpoint root, and swapped in by one
-dynamic-partition overwrite. A building is therefore never left with a mix
-of old and new rows, untouched buckets are not rewritten, and buildings
-outside the new set keep their rows, ``forecast_id`` included.
+"""The stored-forecast table: forecast sets in Parquet, replaced building by building in one commit.
+
+A new forecast set is written to a folder of its own. It counts only once its
+line in ``commits`` exists, a single small file written last, so an interrupted
+replacement leaves the table as it was, and readers see either all of a set or
+none of it. A building's current rows are those of the newest set that holds
+the building. Nothing stored is rewritten; ``create`` at a new path from
+``read`` gives a store without the superseded rows. One writer at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.session import workspace
+from gridlens import schemas
+
+COLUMNS = tuple(schemas.schema("energy_forecasts").fieldNames())
+COMMITS = "number bigint, forecast_set string"
+#: Tasks that number new rows; each has its own range of ids.
+ID_RANGES = 64
+
+
+def _write_set(rows: DataFrame, path: str) -> str:
+    """Write a set that nobody reads yet; returns its name."""
+    name = f"set-{uuid.uuid4().hex}"
+    rows.select(*COLUMNS).write.parquet(f"{path}/sets/forecast_set={name}")
+    return name
+
 
-COLUMNS = (
-    "forecast_id", "building_id", "forecast_timestamp", "forecast_horizon", "forecast_energy_kwh",
-    "forecast_demand_kw", "model_name",
-)
-BUCKET = "building_bucket"
-ROWS_PER_BUILDING_LIMIT = 1 << 16
+def _commit(spark: SparkSession, path: str, number: int, name: str) -> None:
+    spark.createDataFrame([(number, name)], COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.select(*COLUMNS, F.pmod(F.xxhash64("building_id"), F.lit(buckets)).cast("int").alias(BUCKET))
+def create(forecasts: DataFrame, path: str) -> None:
+    """Start a store with these forecasts at ``path``, where nothing may exist yet."""
+    forecasts.sparkSession.createDataFrame([], COMMITS).write.parquet(f"{path}/commits")
+    _commit(forecasts.sparkSession, path, 0, _write_set(_conformed(forecasts), path))
 
 
-def create(forecasts: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write a forecast table as a new bucketed store (any previous content at ``path`` is replaced)."""
-    _bucketed(forecasts, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def _conformed(rows: DataFrame, load_time: datetime.datetime | None = None) -> DataFrame:
+    """The declared columns; absent ones are NULL, and a missing ``created_at`` becomes the load time."""
+    fields = schemas.schema("energy_forecasts").fields
+    found = {f.name: F.col(f.name) if f.name in rows.columns else F.lit(None) for f in fields}
+    if load_time is not None:
+        found["created_at"] = F.coalesce(found["created_at"], F.lit(load_time))
+    return rows.select(*[found[f.name].cast(f.dataType).alias(f.name) for f in fields])
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COLUMNS)
+    """The current forecasts."""
+    schema = schemas.schema("energy_forecasts").add("forecast_set", "string")
+    commits = spark.read.schema(COMMITS).parquet(f"{path}/commits")
+    rows = spark.read.schema(schema).parquet(f"{path}/sets").join(commits, "forecast_set")
+    newest = rows.groupBy(F.col("building_id").alias("_building")).agg(F.max("number").alias("_newest"))
+    current = F.col("building_id").eqNullSafe(F.col("_building")) & (F.col("number") == F.col("_newest"))
+    return rows.join(newest, current, "left_semi").select(*COLUMNS)
 
 
-def replace(spark: SparkSession, path: str, new_rows: DataFrame, buckets: int = 64) -> DataFrame:
+def replace(spark: SparkSession, path: str, new_rows: DataFrame, load_time: datetime.datetime | None = None) -> DataFrame:
     """Replace all stored rows of every building in ``new_rows`` by those rows; returns the rows written.
 
-    New ``forecast_id`` values are ``base + building_id × 2^16 + position``
-    where ``base`` exceeds every id kept in the store and ``position`` is the
-    row's rank by time within its building, so they are unique in the table
-    and a rerun with the same set writes the same ids.
+    New ids start above all ids of the buildings that stay, and depend on the
+    new rows alone, so a rerun with the same set gives the same table. Rows
+    without a building are left out.
     """
-    stored = spark.read.parquet(path)
-    incoming = new_rows.where(F.col("building_id").isNotNull())
-    buildings = incoming.select("building_id").distinct()
-    kept_all = stored.join(buildings, "building_id", "left_anti")
-    base = kept_all.agg(F.coalesce(F.max("forecast_id"), F.lit(0)).alias("_base"))
-    position = F.row_number().over(Window.partitionBy("building_id").orderBy("forecast_timestamp"))
-    checked_position = F.when(
-        (F.col("_pos") < ROWS_PER_BUILDING_LIMIT) & (F.col("building_id") >= 0) & (F.col("building_id") < F.lit(1 << 40)),
-        F.col("_pos"),
-    ).otherwise(F.raise_error(F.lit("forecast ids: building id or rows per building out of range")))
-    fresh = (
-        incoming.withColumn("_pos", position)
-        .crossJoin(F.broadcast(base))
-        .withColumn("forecast_id", F.col("_base") + F.col("building_id") * F.lit(ROWS_PER_BUILDING_LIMIT) + checked_position)
-    )
-    fresh = _bucketed(fresh, buckets)
-    touched = fresh.select(BUCKET).distinct()
-    kept = stored.join(buildings, "building_id", "left_anti").join(touched, BUCKET, "left_semi").select(*COLUMNS, BUCKET)
-    staging = workspace(spark, "forecast-staging")
-    staged = kept.unionByName(fresh)
-    staged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.schema(staged.schema).parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(path)
-    )
-    return read(spark, path).join(buildings, "building_id", "left_semi").select(*COLUMNS)
+    load_time = load_time or datetime.datetime.now().replace(microsecond=0)
+    incoming = _conformed(new_rows.where(F.col("building_id").isNotNull()), load_time)
+    kept = read(spark, path).join(incoming.select("building_id").distinct(), "building_id", "left_anti")
+    base = int(kept.agg(F.coalesce(F.max("forecast_id"), F.lit(0))).first()[0])
+    values = [c for c in COLUMNS if c != "forecast_id"]
+    ordered = incoming.repartition(ID_RANGES, "building_id").sortWithinPartitions(*values)
+    name = _write_set(ordered.withColumn("forecast_id", F.lit(base + 1) + F.monotonically_increasing_id()), path)
+    last = spark.read.schema(COMMITS).parquet(f"{path}/commits").agg(F.max("number")).first()[0]
+    _commit(spark, path, last + 1, name)
+    return spark.read.schema(schemas.schema("energy_forecasts")).parquet(f"{path}/sets/forecast_set={name}")

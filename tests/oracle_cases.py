@@ -1,9 +1,9 @@
 """Queries paired with the SQL that states their result, for the DuckDB comparison tests."""
 
-from gridlens.operators import anomalies, billing, consumption, forecasting, kpis, quality
+from gridlens.operators import anomalies, billing, cleaning, consumption, forecasting, kpis, quality
 from gridlens.plans import anomaly as anomaly_plans
 from gridlens.plans import billing as billing_plans
-from gridlens.plans import efficiency, forecast, profiling
+from gridlens.plans import efficiency, forecast, jobs, profiling
 from gridlens.plans import reports
 from gridlens.sources import ingest, tables
 
@@ -71,5 +71,8 @@ CASES = {
     "sample_readings": (efficiency.sample_readings, tables.SAMPLE_READINGS_SQL),
     "building_directory": (efficiency.building_directory, tables.BUILDING_DIRECTORY_SQL),
     "reference_tables_ingest": (reports.reference_tables_ingest, ingest.REFERENCE_TABLES_INGEST_SQL),
+    "readings_cleaning_job": (jobs.run_readings_cleaning, cleaning.CLEAN_READINGS_SQL),
+    "tariff_billing_job": (jobs.run_tariff_billing, billing.TARIFF_BILLS_SQL),
+    "meter_gaps": (profiling.meter_gaps, cleaning.METER_GAPS_SQL),
     "forecast_evaluation_job": (forecast.forecast_evaluation_job, forecasting.FORECAST_EVALUATION_SQL),
 }

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.operators import anomalies, billing, forecasting, kpis, quality
+from gridlens.functions import exact_quotient, ratio_percent
+from gridlens.operators import anomalies, billing, cleaning, forecasting, kpis, quality
 
 
 def _readings(spark, rows):
@@ -134,3 +135,32 @@ def test_outliers_from_stored_quartiles_match(spark):
     direct = quality.iqr_outliers(df, cols).collect()
     reused = quality.iqr_outliers(df, cols, quartiles=quality.describe_numeric(df, cols)).collect()
     assert direct == reused
+
+
+def test_shares_and_means_are_rounded_once(spark):
+    """A decimal quotient of limited scale would first become 17.295 and 0.005, and then round up."""
+    df = spark.sql("SELECT 172949996.00BD AS part, 1000000000.00BD AS whole, 0BD AS nothing")
+    row = df.select(ratio_percent(F.col("part"), F.col("whole")), exact_quotient(F.lit(499997), F.lit(100000000)),
+                    exact_quotient(-F.col("whole"), F.lit(8), 0), ratio_percent(F.col("part"), F.col("nothing"))).first()
+    assert tuple(row) == (Decimal("17.29"), Decimal("0.00"), Decimal("-125000000"), None)
+    kpi = spark.sql("SELECT CAST(v AS DECIMAL(38,2)) AS v FROM VALUES (48.87), (48.88) AS t(v)")
+    named = {c: kpi.withColumnRenamed("v", c) for c in ("eui_kwh_per_m2", "peak_demand_kw", "load_factor_percent", "demand_percentage")}
+    assert {r.avg_value for r in kpis.kpi_summary(*named.values()).collect()} == {48.88}
+
+
+def test_histogram_values_on_edges_open_their_bin(spark):
+    df = spark.sql("SELECT CAST(0.1 + id * 0.2BD AS DECIMAL(10,3)) AS energy_kwh FROM range(51)")
+    assert [r["count"] for r in quality.energy_histogram(df).collect()] == [1] * 49 + [2]
+
+
+def test_measures_without_values_keep_their_row(spark):
+    df = spark.createDataFrame([(1.0, None)], "energy_kwh double, demand_kw double")
+    outliers = quality.iqr_outliers(df, ["energy_kwh", "demand_kw"]).collect()
+    assert [(r.measure, r.q1, r.outlier_count) for r in outliers] == [("energy_kwh", 1.0, 0), ("demand_kw", None, 0)]
+    assert [(r.measure, r["count"]) for r in quality.describe_numeric(df.limit(0), ["energy_kwh", "demand_kw"]).collect()] == [("energy_kwh", 0), ("demand_kw", 0)]
+
+
+def test_meter_gaps_by_hand(spark):
+    readings = _readings(spark, [(1, f"2024-01-01 {t}", None, None) for t in ("10:00:00", "10:14:59", "11:00:00")])
+    gap, = cleaning.meter_gaps(readings, _buildings(spark, [1])).collect()
+    assert (gap.gap_start, gap.gap_end, gap.missing_intervals) == (datetime.datetime(2024, 1, 1, 10, 30), datetime.datetime(2024, 1, 1, 10, 45), 2)
