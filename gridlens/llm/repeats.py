@@ -119,6 +119,8 @@ def without_repeats(docs: DataFrame, parse: Parse, finish: Callable[[pa.RecordBa
             owners.append(piece.column("doc_id").to_numpy()[windows.doc[_listed(windows.anchor, elsewhere)][first]])
         names, first = np.unique(np.concatenate(names), return_index=True)  # pieces are in order of doc_id
         owners = np.concatenate(owners)[first]
+        runs = np.argsort(owners, kind="stable")  # equal owners side by side take little room once compressed
+        names, owners = names[runs], owners[runs]
         order, cuts = by_bucket((names % _U(groups)).astype(np.int32), groups)
         return _filled(pa.table({"bucket": spread, "part": np.full(groups, table["part"][0].as_py(), np.int32), "names": packed(names[order], cuts), "firsts": packed(owners[order], cuts)}))
 
