@@ -46,7 +46,8 @@ def byte_windows(batch: pa.RecordBatch, length: int = WINDOW_BYTES) -> Windows:
     short = names(ANCHOR_BYTES)
     after = _smallest(short[1:], length - ANCHOR_BYTES)
     least = np.minimum(short[: len(after)], after)
-    twice = np.unique(least[short[: len(after)] == after])  # an anchor that its own window holds twice
+    past = np.append(short[length - ANCHOR_BYTES + 1 :], ~_U(0))  # the name that only the next window reaches
+    twice = np.unique(least[short[: len(after)] == np.minimum(after, past)])  # an anchor that returns before its stretch ends
     return Windows(names(length)[at], least[at], at, np.searchsorted(offsets, at, "right") - 1, twice)
 
 
