@@ -98,6 +98,7 @@ _STEPS = (
 def with_spans(docs: DataFrame) -> DataFrame:
     """Add ``base``, the spans of known forms, and ``tested``, every other key-like run with its test results.
 
+    Of a run that touches known forms, each long enough part outside them is tested.
     ``ordinary`` is in tenths of a power of ten, rounded up.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -105,7 +106,12 @@ def with_spans(docs: DataFrame) -> DataFrame:
     found["assign"] = F.filter(found["assign"], lambda x: F.length(F.regexp_extract(x["hit"], PATTERNS["assign"], 1)) >= VALUE_CHARS)
     kinds = [_spans(found[kind], KINDS.index(kind)) for kind in PATTERNS]
     docs = docs.withColumn("base", F.array_sort(F.concat(*kinds))).withColumn("tested", _matches(text, RUNS))
-    free = "filter(tested, x -> NOT exists(base, b -> b.start < x.end AND x.start < b.end))"
+    free = f"""filter(flatten(transform(tested, x -> aggregate(filter(base, b -> b.start < x.end AND x.start < b.end),
+        struct(x.start AS at, cast(array() AS array<struct<start: int, end: int>>) AS parts),
+        (a, b) -> struct(greatest(a.at, b.end) AS at, concat(a.parts, array(struct(a.at AS start, b.start AS end))) AS parts),
+        a -> transform(concat(a.parts, array(struct(a.at AS start, x.end AS end))),
+            p -> struct(p.start, p.end, substring(x.hit, p.start - x.start + 1, p.end - p.start) AS hit))))),
+        x -> length(rtrim('=', x.hit)) >= {RUN_CHARS})"""
     alphabet, same, fits = ("CASE " + " ".join(f"WHEN x.hit RLIKE r'{e[0]}' THEN {e[k]!r}" for e in ENCODINGS) + " END" for k in (1, 2, 3))
     docs = docs.withColumn("tested", F.expr(f"transform({free}, x -> struct(x.start, x.end, x.hit, {alphabet} AS alphabet, double({same}) AS same, double({fits}) AS fits))"))
     docs = docs.withColumn("tested", F.expr("transform(tested, x -> struct(x.start, x.end, x.hit, x.alphabet, length(x.alphabet) AS k, x.same, x.fits))"))
