@@ -120,7 +120,7 @@ def distinct_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> tuple[DataFram
     first = sets.groupBy("content").agg(F.min("id").alias("first"))
     copies = stored(sets.select("id", "content").join(first, "content").select("id", "first"), "copies")
     kept = copies.where("id = first").select("id").distinct()
-    return sets.select("id", "size", "shingles").join(kept, "id").dropDuplicates(["id", "size"]), copies.selectExpr("id AS a", "first AS b").where("a <> b")
+    return sets.join(kept, "id").dropDuplicates(["id", "content"]).select("id", "size", "shingles"), copies.selectExpr("id AS a", "first AS b").where("a <> b")
 
 
 def families(sets: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -17,12 +17,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of similar ones; a repeated row stays once.
 
-    Rows without an id can't be told apart and all stay.
+    Rows that share an id but not their text are different documents. Rows
+    without an id can't be told apart and all stay.
     """
-    found = jaccard_join.similar_documents(docs)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    named = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.join(kept, named["doc_id"] == F.col("kept_id"), "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    named = docs.where("doc_id IS NOT NULL").withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = jaccard_join.similar_documents(named.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    first = named.select("_key", "doc_id").join(found, "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key"))["_key"].alias("_key"))
+    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
