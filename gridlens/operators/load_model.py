@@ -11,10 +11,17 @@ building; a Spark aggregation adds them up; each building's small
 ``p × p`` system is then solved in one bounded group. No step ever holds a
 building's readings in one place, however large the building.
 
-The priors are in units of the scaled target (``y / max|y|``): slope
-changes at the changepoints are Laplace with scale 0.05, seasonal and
-temperature coefficients Normal with scale 10, base slope and level Normal
-with scale 5. The noise level is estimated from the residuals of a nearly
+A building with little history can't tell its own yearly shape from its trend,
+so seasonal shapes are pooled: from the same sums follows what each building
+knows about its seasons once a straight trend and the temperature effect are taken out.
+Added up, this gives the portfolio's shapes, relative to a building's mean
+load. They enter every building's fit as if it had seen them for ``pooling``
+periods of each season. Long histories outweigh them; a building with half a year of
+readings follows the portfolio for the months it hasn't seen.
+
+The other priors are in units of the scaled target (``y / max|y|``): slope
+changes at the changepoints are Laplace with scale 0.05, the temperature
+coefficient Normal with scale 10, base slope and level Normal with scale 5. The noise level is estimated from the residuals of a nearly
 unpenalised first solve; the MAP estimate at that noise level is then found
 by iteratively reweighted ridge steps (each Laplace term replaced by the
 quadratic that touches it at the current estimate), which drives
@@ -25,9 +32,7 @@ future slope changes (changes arriving at the historical rate with the
 historical mean size, which grows with the cube of the time past the last
 reading).
 
-Seasonalities are switched on by history length: yearly from two years,
-weekly from two weeks, daily from two days. Changepoints are evenly spaced
-over the first 80% of each building's history.
+Changepoints are evenly spaced over the first 80% of each building's history.
 
 The design matrix is defined once (``design``) over an operations table, and
 evaluated with NumPy for fitting and with Spark column expressions for
@@ -37,7 +42,7 @@ prediction and components, which therefore run inside whole-stage codegen.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,12 +50,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from gridlens.session import workspace
+
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
-# Name, period in days, Fourier terms, and the least history in days from which the season is fitted: one whole
-# year for the yearly season, since a part of it can't be told from the trend and spoils the forecast.
-SEASONS = (("yearly", 365.25, 10, 365.0), ("weekly", 7.0, 3, 14.0), ("daily", 1.0, 4, 2.0))
+# Name, period in days and Fourier terms.
+SEASONS = (("yearly", 365.25, 10), ("weekly", 7.0, 3), ("daily", 1.0, 4))
 PRIOR_SCALE = {"level": 5.0, "changepoint": 0.05, "season": 10.0, "temperature": 10.0}
+#: Periods of each season that the portfolio's shape counts for in a building's fit.
+POOLING = 0.05
 INTERVAL_WIDTH = 0.8
 Z_INTERVAL = 1.2815515655446004  # standard normal quantile at 0.9: a central 80% band
 SECONDS_PER_DAY = 86400.0
@@ -89,7 +97,7 @@ def _layout() -> list[tuple[str, str, float]]:
     """(component, feature name, prior scale) for every column of the design matrix, in order."""
     cols = [("trend", "level", PRIOR_SCALE["level"]), ("trend", "slope", PRIOR_SCALE["level"])]
     cols += [("trend", f"changepoint_{j}", PRIOR_SCALE["changepoint"]) for j in range(1, CHANGEPOINTS + 1)]
-    for name, _, order, _ in SEASONS:
+    for name, _, order in SEASONS:
         for k in range(1, order + 1):
             cols += [(name, f"{name}_sin_{k}", PRIOR_SCALE["season"]), (name, f"{name}_cos_{k}", PRIOR_SCALE["season"])]
     cols.append(("temperature_effect", "temperature", PRIOR_SCALE["temperature"]))
@@ -99,6 +107,8 @@ def _layout() -> list[tuple[str, str, float]]:
 LAYOUT = _layout()
 P = len(LAYOUT)
 CHANGEPOINT_MASK = np.array([name.startswith("changepoint_") for _, name, _ in LAYOUT])
+#: Period in days of each column's season, 0 for the others.
+PERIOD = np.array([{name: period for name, period, _ in SEASONS}.get(component, 0.0) for component, _, _ in LAYOUT])
 LAPLACE_STEPS = 25
 #: Buildings whose sums a task holds (about 32 kB each) before it sends them on.
 BUILDINGS_HELD = 1000
@@ -116,7 +126,7 @@ def design(ops, t_seconds, temperature, st) -> list:
     cols = [t * 0.0 + 1.0, t]
     for j in range(1, CHANGEPOINTS + 1):
         cols.append(ops.relu(t - CHANGEPOINT_RANGE * j / CHANGEPOINTS))
-    for name, period, order, _ in SEASONS:
+    for name, period, order in SEASONS:
         on = st[f"{name}_on"]
         for k in range(1, order + 1):
             angle = days * (2.0 * math.pi * k / period)
@@ -135,8 +145,8 @@ def _complete(training: DataFrame) -> DataFrame:
     ).select("building_id", _epoch_seconds(F.col("ds")).alias("t_seconds"), "y", "temperature")
 
 
-def building_statistics(training: DataFrame) -> DataFrame:
-    """Per building with at least two complete rows: time span, target scale, temperature standardisation, switches."""
+def building_statistics(training: DataFrame, seasons: tuple[str, ...] = tuple(name for name, *_ in SEASONS)) -> DataFrame:
+    """Per building with at least two complete rows: time span, target scale, temperature standardisation, and a switch per season."""
     rows = _complete(training)
     agg = rows.groupBy("building_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -146,11 +156,7 @@ def building_statistics(training: DataFrame) -> DataFrame:
         F.avg("temperature").alias("temp_mean"),
         F.stddev_pop("temperature").alias("_tsd"),
     ).where(F.col("n") >= 2)
-    span_days = (F.col("t_max") - F.col("t_min")) / SECONDS_PER_DAY
-    switches = [
-        F.when(span_days >= F.lit(min_days), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{name}_on")
-        for name, _, _, min_days in SEASONS
-    ]
+    switches = [F.lit(1.0 if name in seasons else 0.0).alias(f"{name}_on") for name, *_ in SEASONS]
     return agg.select(
         "building_id", "n", "t_min", "t_max",
         F.when(F.col("_ymax") > 0, F.col("_ymax")).otherwise(F.lit(1.0)).alias("y_scale"),
@@ -204,53 +210,104 @@ SOLUTION_SCHEMA = StructType([
 ])
 
 
-def solve_building(sums: pd.DataFrame) -> pd.DataFrame:
-    """MAP coefficients, noise level and posterior covariance of one building from its summed normal equations."""
-    m = np.zeros((P + 2, P + 2))
-    m[sums["i"].to_numpy(), sums["j"].to_numpy()] = sums["v"].to_numpy()
-    n = m[P + 1, P + 1]
-    g = m[: P + 1, : P + 1]
-    g = np.triu(g) + np.triu(g, 1).T
-    a, b, yy = g[:P, :P], g[:P, P], g[P, P]
-    precision = np.array([1.0 / s**2 for _, _, s in LAYOUT])
-    active = np.diag(a) > 0
+class _NormalEquations:
+    """One building's summed rows: ``a`` is XᵀX, ``b`` Xᵀy, ``yy`` yᵀy."""
+
+    def __init__(self, sums: pd.DataFrame):
+        m = np.zeros((P + 2, P + 2))
+        m[sums["i"].to_numpy(), sums["j"].to_numpy()] = sums["v"].to_numpy()
+        self.rows, self.rows_per_day = m[P + 1, P + 1], m[P, P + 1]
+        g = np.triu(m[: P + 1, : P + 1])
+        g += np.triu(g, 1).T
+        self.a, self.b, self.yy = g[:P, :P], g[:P, P], g[P, P]
+        self.mean_load = self.b[0] / self.rows
 
-    def fit(penalty: np.ndarray) -> np.ndarray:
+    def fit(self, penalty: np.ndarray, expected: np.ndarray | float = 0.0) -> np.ndarray:
+        """Coefficients drawn towards the expected ones."""
+        left, right = self.a + np.diag(penalty), self.b + penalty * expected
         try:
-            return np.linalg.solve(a + np.diag(penalty), b)
+            return np.linalg.solve(left, right)
         except np.linalg.LinAlgError:
-            return np.linalg.lstsq(a + np.diag(penalty), b, rcond=None)[0]
-
-    def noise(beta: np.ndarray) -> float:
-        rss = max(yy - 2.0 * beta @ b + beta @ a @ beta, 0.0)
-        return max(rss / max(n - int(active.sum()), 1.0), 1e-12)
-
-    beta = fit(1e-8 * max(float(np.trace(a)) / P, 1.0) + precision * 1e-6)
-    sigma2 = noise(beta)
-    beta = fit(sigma2 * precision)
-    for _ in range(LAPLACE_STEPS):
-        precision[CHANGEPOINT_MASK] = 1.0 / (PRIOR_SCALE["changepoint"] * np.maximum(np.abs(beta[CHANGEPOINT_MASK]), 1e-6))
-        updated = fit(sigma2 * precision)
-        done = np.max(np.abs(updated - beta)) < 1e-9
-        beta = updated
-        if done:
-            break
-    penalised = a + np.diag(sigma2 * precision)
-    sigma2 = noise(beta)
-    cov = sigma2 * np.linalg.pinv(penalised)
-    return pd.DataFrame({
-        "building_id": [int(sums["building_id"].iloc[0])], "sigma": [math.sqrt(sigma2)],
-        "beta": [beta.tolist()], "cov": [cov.ravel().tolist()],
-    })
+            return np.linalg.lstsq(left, right, rcond=None)[0]
+
+    def noise(self, beta: np.ndarray) -> float:
+        """Variance of what the coefficients leave unexplained."""
+        rss = max(self.yy - 2.0 * beta @ self.b + beta @ self.a @ beta, 0.0)
+        return max(rss / max(self.rows - int((np.diag(self.a) > 0).sum()), 1.0), 1e-12)
 
+    def loose_noise(self) -> float:
+        """The noise variance of a nearly unpenalised fit."""
+        return self.noise(self.fit(1e-8 * max(float(np.trace(self.a)) / P, 1.0) + PRECISION * 1e-6))
 
-def fit_load_models(training: DataFrame) -> DataFrame:
+
+PRECISION = np.array([1.0 / scale**2 for _, _, scale in LAYOUT])
+_EVIDENCE_SCHEMA = "i int, j int, v double"
+
+
+def season_evidence(sums: pd.DataFrame) -> pd.DataFrame:
+    """What one building tells about seasonal shapes relative to its mean load, a day counting the same in every building.
+
+    The normal equations of the seasonal columns after a straight trend and the
+    temperature effect were taken out (a bent trend could pass for a season);
+    the cell after the last is the weight of the building.
+    """
+    known, season = _NormalEquations(sums), PERIOD > 0
+    other = ~season & ~CHANGEPOINT_MASK
+    straight = known.a[other][:, other] + np.diag(known.loose_noise() * PRECISION[other])
+    full = np.column_stack([known.a[:, season] * known.mean_load**2, known.b * known.mean_load])
+    own = full[season] - known.a[season][:, other] @ np.linalg.lstsq(straight, full[other], rcond=None)[0]
+    i, j = np.indices(own.shape)
+    values = np.append(own.ravel() / known.rows_per_day, known.mean_load**2)
+    return pd.DataFrame({"i": np.append(i.ravel(), len(own)).astype(np.int32), "j": np.append(j.ravel(), 0).astype(np.int32), "v": values})
+
+
+def seasonal_shapes(sums: DataFrame, pooling: float) -> np.ndarray:
+    """The portfolio's coefficient of each design column for a building of mean load 1; 0 for columns that aren't seasonal."""
+    shapes, periods = np.zeros(P), PERIOD[PERIOD > 0]
+    evidence = sums.groupBy("building_id").applyInPandas(season_evidence, _EVIDENCE_SCHEMA)
+    found = evidence.groupBy("i", "j").agg(F.sum("v"), F.count("*")).collect()  # one row for each cell of one small matrix
+    if found:
+        total = np.zeros((len(periods) + 1, len(periods) + 1))
+        total[[row[0] for row in found], [row[1] for row in found]] = [row[2] for row in found]
+        ridge = pooling * periods / 2.0 * total[-1, 0] / found[0][3] + 1e-9
+        shapes[PERIOD > 0] = np.linalg.solve(total[:-1, :-1] + np.diag(ridge), total[:-1, -1])
+    return shapes
+
+
+def _solver(shapes: np.ndarray, pooling: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def solve_building(sums: pd.DataFrame) -> pd.DataFrame:
+        """MAP coefficients, noise level and posterior covariance of one building from its summed normal equations."""
+        known, precision = _NormalEquations(sums), PRECISION.copy()
+        pooled = pooling * PERIOD / 2.0 * known.rows_per_day
+        sigma2, expected = known.loose_noise(), shapes * known.mean_load
+        penalty = lambda: sigma2 * precision + pooled
+        beta = known.fit(penalty(), expected)
+        for _ in range(LAPLACE_STEPS):
+            precision[CHANGEPOINT_MASK] = 1.0 / (PRIOR_SCALE["changepoint"] * np.maximum(np.abs(beta[CHANGEPOINT_MASK]), 1e-6))
+            previous, beta = beta, known.fit(penalty(), expected)
+            if np.max(np.abs(beta - previous)) < 1e-9:
+                break
+        penalised = known.a + np.diag(penalty())
+        sigma2 = known.noise(beta)
+        return pd.DataFrame({
+            "building_id": [int(sums["building_id"].iloc[0])], "sigma": [math.sqrt(sigma2)],
+            "beta": [beta.tolist()], "cov": [(sigma2 * np.linalg.pinv(penalised)).ravel().tolist()],
+        })
+
+    return solve_building
+
+
+def fit_load_models(training: DataFrame, seasons: tuple[str, ...] = tuple(name for name, *_ in SEASONS), pooling: float = POOLING) -> DataFrame:
     """One model row per building with at least two complete training rows.
 
-    Columns: the building statistics, ``sigma`` and ``beta`` (scaled units)
-    and ``cov``, the flattened posterior covariance of ``beta``.
+    ``seasons`` names the seasons to fit. ``pooling`` is how many periods of each
+    season the portfolio's shape counts for in a building's fit; at 0 every
+    building is fitted on its own. Columns: the building statistics, ``sigma``
+    and ``beta`` (scaled units) and ``cov``, the flattened posterior covariance
+    of ``beta``.
     """
-    stats = building_statistics(training)
+    spark = training.sparkSession
+    stats = building_statistics(training, seasons)
     rows = _complete(training).join(stats.drop("n"), "building_id")
     sums = (
         rows.select("building_id", "t_seconds", "y", "temperature", *STAT_COLUMNS)
@@ -258,8 +315,13 @@ def fit_load_models(training: DataFrame) -> DataFrame:
         .groupBy("building_id", "i", "j")
         .agg(F.sum("v").alias("v"))
     )
-    solutions = sums.groupBy("building_id").applyInPandas(solve_building, SOLUTION_SCHEMA)
-    return stats.join(solutions, "building_id")
+    days = F.greatest((F.col("t_max") - F.col("t_min")) / SECONDS_PER_DAY, F.lit(1.0))
+    per_day = stats.select("building_id", F.lit(P).alias("i"), F.lit(P + 1).alias("j"), (F.col("n") / days).alias("v"))
+    path = workspace(spark, "load-model-sums")
+    sums.unionByName(per_day).write.parquet(path)
+    sums = spark.read.schema(_SUMS_SCHEMA).parquet(path)
+    shapes = seasonal_shapes(sums, pooling) if pooling else np.zeros(P)
+    return stats.join(sums.groupBy("building_id").applyInPandas(_solver(shapes, pooling), SOLUTION_SCHEMA), "building_id")
 
 
 def temperature_effects(models: DataFrame) -> DataFrame:
@@ -361,7 +423,7 @@ def forecast(models: DataFrame, regressors: DataFrame) -> DataFrame:
     )
 
 
-def backtest(training: DataFrame, holdout_days: int = 2) -> DataFrame:
+def backtest(training: DataFrame, holdout_days: int = 2, pooling: float = POOLING) -> DataFrame:
     """Held-out accuracy per building: fit on all but the last ``holdout_days`` of its training rows, score those.
 
     Returns per building the held-out rows compared, MAE, MAPE (over rows with
@@ -371,7 +433,7 @@ def backtest(training: DataFrame, holdout_days: int = 2) -> DataFrame:
     last = training.groupBy("building_id").agg(F.max("ds").alias("_last"))
     cut = F.col("_last") - F.make_dt_interval(days=F.lit(holdout_days))
     marked = training.where(F.col("building_id").isNotNull()).join(last, "building_id").withColumn("_held", F.col("ds") > cut)
-    models = fit_load_models(marked.where(~F.col("_held")).drop("_held", "_last"))
+    models = fit_load_models(marked.where(~F.col("_held")).drop("_held", "_last"), pooling=pooling)
     held = marked.where(F.col("_held") & F.col("y").isNotNull() & F.col("temperature").isNotNull())
     points = held.groupBy("building_id", "ds").agg(F.avg("temperature").alias("temperature"))
     predicted = predict(points, models).select("building_id", "ds", "_yhat", "half_width")

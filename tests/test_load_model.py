@@ -123,3 +123,24 @@ def test_backtest_on_the_portfolio_is_accurate_and_calibrated(spark):
         assert r.held_out_rows > 0
         assert r.mape < 25
         assert 0.6 <= r.band_coverage <= 1.0
+
+
+def test_a_short_history_borrows_the_yearly_shape_of_the_portfolio(spark):
+    """Three buildings share a yearly wave of a fifth of their load; one is known for 200 days only, from its peak on down."""
+    hours = F.explode(F.sequence(F.lit(0), F.lit(2 * 8766 - 1))).alias("h")
+    made = spark.createDataFrame([(1, 40.0, 0), (2, 90.0, 0), (3, 15.0, 10_000)], "building_id long, load double, first int").select("*", hours)
+    year = 2 * math.pi * F.col("h") / 8766
+    training = made.where("h >= first AND (building_id < 3 OR h < first + 4800)").select(
+        "building_id", F.timestamp_seconds(F.col("h") * 3600 + 1_672_531_200).cast("timestamp_ntz").alias("ds"),
+        (F.col("load") * (1 + 0.2 * F.cos(year) + 0.02 * F.sin(F.col("h") * 7.7))).alias("y"), (10 + 5 * F.sin(F.col("h") * 0.31)).alias("temperature"),
+    )
+    unseen = training.where("building_id = 1").select(F.lit(3).cast("long").alias("building_id"), "ds", "temperature")
+
+    def yearly(**options):
+        found = load_model.components(unseen, load_model.fit_load_models(training, **options)).orderBy("ds").toPandas()["yearly"].to_numpy()
+        return found - found.mean()
+
+    wave = 15 * 0.2 * np.cos(2 * np.pi * np.arange(2 * 8766) / 8766)
+    assert np.abs(yearly() - wave).max() < 0.6
+    assert np.abs(yearly(pooling=0.0) - wave).max() > 1.5
+    assert np.abs(yearly(seasons=("weekly", "daily"))).max() == 0
