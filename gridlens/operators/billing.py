@@ -186,10 +186,14 @@ FROM bill ORDER BY demand_percentage_of_bill DESC NULLS FIRST, building_id, year
 def demand_share_all_time(
     readings: DataFrame, peaks: DataFrame, buildings: DataFrame, tariff: Tariff = DEFAULT_TARIFF
 ) -> DataFrame:
+    """``demand_share_of`` each building's total energy."""
+    return demand_share_of(readings.groupBy("building_id").agg(F.sum("energy_kwh").alias("energy_kwh")), peaks, buildings, tariff)
+
+
+def demand_share_of(totals: DataFrame, peaks: DataFrame, buildings: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """All-history energy cost, one all-time peak charge and one fixed fee per building, with the demand share."""
     energy = (
-        readings.groupBy("building_id")
-        .agg(F.sum("energy_kwh").alias("kwh"))
+        totals.select("building_id", F.col("energy_kwh").alias("kwh"))
         .join(buildings.select("building_id", "building_name"), "building_id")
         .select("building_id", "building_name", money(F.col("kwh") * dec(tariff.energy_price_per_kwh)).alias("energy_cost_eur"))
     )

@@ -188,10 +188,14 @@ ORDER BY total_energy DESC NULLS FIRST, b.building_id
 
 
 def monthly_consumption(readings: DataFrame, buildings: DataFrame) -> DataFrame:
+    """``monthly_consumption_of`` the readings' monthly energy."""
+    months = [F.year("timestamp").alias("year"), F.month("timestamp").alias("month")]
+    return monthly_consumption_of(readings.groupBy("building_id", *months).agg(F.sum("energy_kwh").alias("energy_kwh")), buildings)
+
+
+def monthly_consumption_of(totals: DataFrame, buildings: DataFrame) -> DataFrame:
     """kWh per building and calendar month with a ``yyyy-MM`` label."""
-    monthly = readings.groupBy(
-        "building_id", F.year("timestamp").alias("year"), F.month("timestamp").alias("month")
-    ).agg(F.sum("energy_kwh").alias("kwh"))
+    monthly = totals.select("building_id", "year", "month", F.col("energy_kwh").alias("kwh"))
     return _named(monthly, buildings, "building_name").select(
         "building_id", "building_name", "year", "month",
         round_to(F.col("kwh"), 2, "decimal(38,2)").alias("monthly_kwh"),

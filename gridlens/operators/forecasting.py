@@ -7,6 +7,8 @@ of ``building_id, ds, yhat``.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,10 +191,19 @@ def history_with_forecast(history: DataFrame, forecast: DataFrame) -> DataFrame:
     return actual.unionByName(predicted).orderBy("building_id", "ds", "series", "source_id")
 
 
+def _forecast_hours(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Readings between the first and the last stored forecast hour, which are read first so that the scan can skip all others."""
+    first, last = forecasts.agg(F.min("forecast_timestamp"), F.max("forecast_timestamp")).first()
+    if first is None:
+        return readings.where(F.lit(False))
+    start, end = (t.replace(minute=0, second=0, microsecond=0) for t in (first, last + datetime.timedelta(hours=1)))
+    return readings.where((F.col("timestamp") >= F.lit(start).cast("timestamp_ntz")) & (F.col("timestamp") < F.lit(end).cast("timestamp_ntz")))
+
+
 def actual_vs_forecast(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Hourly mean forecast beside the hourly mean actual energy, for every stored forecast hour.
 
-    Readings are first reduced to the (building, hour) keys that have a
+    Readings outside the forecasts' span aren't read. The others are first reduced to the (building, hour) keys that have a
     forecast by a semi join, so only those hours are aggregated.
     """
     fc = (
@@ -202,7 +213,7 @@ def actual_vs_forecast(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
     keys = fc.select("building_id", "hour")
     actual = (
-        readings.where(F.col("energy_kwh").isNotNull() & F.col("building_id").isNotNull())
+        _forecast_hours(readings, forecasts).where(F.col("energy_kwh").isNotNull() & F.col("building_id").isNotNull())
         .select("building_id", hour_floor(F.col("timestamp")).alias("hour"), F.col("energy_kwh").cast("double").alias("_e"))
         .join(keys, ["building_id", "hour"], "left_semi")
         .groupBy("building_id", "hour")
@@ -280,7 +291,7 @@ def positional_pairs(readings: DataFrame, forecasts: DataFrame, n: int = 48) ->
         F.row_number().over(Window.partitionBy("building_id").orderBy(F.asc_nulls_last("forecast_timestamp"), "forecast_id")).alias("position"),
         F.col("forecast_timestamp").alias("forecast_ds"), F.col("forecast_energy_kwh").cast("double").alias("forecast"),
     )
-    inside = readings.join(span, "building_id").where(F.col("timestamp").between(F.col("_start"), F.col("_end")))
+    inside = _forecast_hours(readings, fc).join(span, "building_id").where(F.col("timestamp").between(F.col("_start"), F.col("_end")))
     a_pos = (
         inside.select(
             "building_id", F.row_number().over(Window.partitionBy("building_id").orderBy("timestamp", "reading_id")).alias("position"),

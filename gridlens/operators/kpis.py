@@ -19,19 +19,44 @@ def _exceeds(total: Column, divisor: Column, share: str) -> Column:
     return ((divisor > 0) & (total > bound)) | ((divisor < 0) & (total < bound))
 
 
+#: What the KPIs need of the readings: exact measures that can be added up over parts of the readings.
+TOTALS = {
+    "readings": F.sum, "energy_kwh": F.sum, "demand_readings": F.sum, "demand_sum_kw": F.sum, "max_demand_kw": F.max,
+}
+
+
+def reading_totals(readings: DataFrame, *keys: str) -> DataFrame:
+    """The ``TOTALS`` of the readings for each value of ``keys`` (``building_id`` if none is named)."""
+    return readings.groupBy(*(keys or ("building_id",))).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("energy_kwh").cast("decimal(38,3)").alias("energy_kwh"),
+        F.count("demand_kw").alias("demand_readings"),
+        F.sum("demand_kw").cast("decimal(38,3)").alias("demand_sum_kw"),
+        F.max("demand_kw").alias("max_demand_kw"),
+    )
+
+
+def merged_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Totals of parts of the readings added up for each value of ``keys``."""
+    types = dict(totals.dtypes)
+    return totals.groupBy(*keys).agg(*[merge(name).cast(types[name]).alias(name) for name, merge in TOTALS.items()])
+
+
 def load_factor(readings: DataFrame, buildings: DataFrame, interval_hours: str = "0.25") -> DataFrame:
+    """``load_factor_of`` the readings' totals."""
+    return load_factor_of(reading_totals(readings), buildings, interval_hours)
+
+
+def load_factor_of(totals: DataFrame, buildings: DataFrame, interval_hours: str = "0.25") -> DataFrame:
     """Load factor = kWh / (peak kW × intervals × interval length), with a rating; worst first.
 
     Every row counts as an interval, NULL energy and repeats included. The
     rating compares the exact ratio: above 0.6 Efficient, above 0.4 Average,
     otherwise (NULL ratio included) Inefficient.
     """
-    per_building = readings.groupBy("building_id").agg(
-        F.sum("energy_kwh").alias("total"),
-        F.max("demand_kw").alias("peak"),
-        F.sum("demand_kw").alias("demand"),
-        F.count("demand_kw").alias("demands"),
-        F.count(F.lit(1)).alias("total_intervals"),
+    per_building = totals.select(
+        "building_id", F.col("energy_kwh").alias("total"), F.col("max_demand_kw").alias("peak"), F.col("demand_sum_kw").alias("demand"),
+        F.col("demand_readings").alias("demands"), F.col("readings").alias("total_intervals"),
     )
     hours = F.col("total_intervals") * dec(interval_hours)
     divisor = F.col("peak") * hours
@@ -89,10 +114,14 @@ ORDER BY load_factor_percent ASC NULLS LAST, b.building_id
 
 
 def building_peak_demand(readings: DataFrame, buildings: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """``building_peak_demand_of`` the readings' totals."""
+    return building_peak_demand_of(reading_totals(readings), buildings, tariff)
+
+
+def building_peak_demand_of(totals: DataFrame, buildings: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Highest metered demand per building and its cost at the monthly demand rate."""
-    peak = readings.groupBy("building_id").agg(F.max("demand_kw").alias("max_demand_kw"))
     return (
-        peak.join(buildings.select("building_id", "building_name"), "building_id")
+        totals.select("building_id", "max_demand_kw").join(buildings.select("building_id", "building_name"), "building_id")
         .select(
             "building_id", "building_name", "max_demand_kw",
             money(F.col("max_demand_kw")).alias("peak_demand_kw"),
@@ -113,10 +142,14 @@ ORDER BY max_demand_kw DESC NULLS FIRST, b.building_id
 
 
 def energy_use_intensity(readings: DataFrame, buildings: DataFrame) -> DataFrame:
+    """``energy_use_intensity_of`` the readings' totals."""
+    return energy_use_intensity_of(reading_totals(readings), buildings)
+
+
+def energy_use_intensity_of(totals: DataFrame, buildings: DataFrame) -> DataFrame:
     """All recorded kWh per m² of floor area (not annualised); NULL for a NULL or zero area."""
-    totals = readings.groupBy("building_id").agg(F.sum("energy_kwh").alias("kwh"))
     return (
-        totals.join(
+        totals.select("building_id", F.col("energy_kwh").alias("kwh")).join(
             buildings.select("building_id", "building_name", "building_type", "floor_area_m2"), "building_id"
         )
         .select(

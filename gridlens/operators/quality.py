@@ -113,19 +113,22 @@ MISSING_VALUES_SQL = _missing_sql()
 
 
 def duplicate_rows(df: DataFrame, subsets: Sequence[Sequence[str] | None] = (None, ("building_id", "timestamp"))) -> DataFrame:
-    """Rows beyond the first of each group equal on the subset (NULLs equal); ``None`` means all columns."""
+    """Rows beyond the first of each group equal on the subset (NULLs equal); ``None`` means all columns.
+
+    Rows are counted by a hash of the subset first; only those whose hash
+    repeats are compared in full.
+    """
     frames = []
     for subset in subsets:
         cols = list(subset) if subset else df.columns
+        hashed = df.select(*cols).withColumn("_hash", F.xxhash64(*cols))
+        hashes = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_c"))
+        suspects = hashed.join(hashes.where("_c > 1").select("_hash"), "_hash", "left_semi")
+        repeats = suspects.groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("_more"))
+        found = repeats.agg(F.coalesce(F.sum("_more"), F.lit(0)).alias("duplicate_count"), F.lit(0).alias("_rows"))
+        rows = hashes.agg(F.lit(0).alias("duplicate_count"), F.sum("_c").alias("_rows"))
         label = "all_columns" if not subset else ",".join(cols)
-        groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-        frames.append(
-            groups.agg(
-                F.lit(label).alias("subset"),
-                F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("duplicate_count"),
-                F.sum("_c").alias("_rows"),
-            )
-        )
+        frames.append(found.unionByName(rows).agg(F.lit(label).alias("subset"), F.sum("duplicate_count").cast("bigint").alias("duplicate_count"), F.sum("_rows").alias("_rows")))
     return _union(frames).select(
         "subset", "duplicate_count",
         F.coalesce(F.round(F.try_divide(F.col("duplicate_count") * 100.0, F.col("_rows")), 2), F.lit(0.0)).alias("duplicate_percent"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import billing, consumption, kpis
+from gridlens.session import workspace
 from gridlens.sources import tables
 from gridlens.sources.tables import Portfolio
 
@@ -73,12 +74,18 @@ def energy_use_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kpi_inputs(p: Portfolio) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    r, b, pk = p.energy_readings, p.buildings, p.peak_demand
+    """The four KPIs from one pass over the readings, whose totals (one row per building) are stored first."""
+    path = workspace(p.spark, "building-totals")
+    kpis.reading_totals(p.energy_readings).write.parquet(path)
+    return kpi_inputs_of(p.spark.read.parquet(path), p.buildings, p.peak_demand)
+
+
+def kpi_inputs_of(totals: DataFrame, buildings: DataFrame, peaks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return (
-        kpis.load_factor(r, b),
-        kpis.energy_use_intensity(r, b),
-        kpis.building_peak_demand(r, b),
-        billing.demand_share_all_time(r, pk, b),
+        kpis.load_factor_of(totals, buildings),
+        kpis.energy_use_intensity_of(totals, buildings),
+        kpis.building_peak_demand_of(totals, buildings),
+        billing.demand_share_of(totals, peaks, buildings),
     )
 
 

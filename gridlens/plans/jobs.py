@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import ratio_percent
-from gridlens.operators import anomalies, billing, cleaning, consumption, forecasting, isolation_forest, load_model
+from gridlens.operators import anomalies, billing, cleaning, consumption, forecasting, isolation_forest, kpis, load_model
+from gridlens.plans.efficiency import kpi_inputs_of
 from gridlens.session import workspace
-from gridlens.sources import forecast_store
+from gridlens.sources import forecast_store, kpi_rollup
 from gridlens.sources.tables import Portfolio
 
 
@@ -111,6 +112,33 @@ def run_load_forecast(
     return written.drop("created_at").orderBy("building_id", "forecast_timestamp")
 
 
+def run_kpi_rollup(spark: SparkSession, data_dir: str, store_path: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Bring the monthly rollup up to date and compute every efficiency KPI from it.
+
+    Readings are delivered by calendar month of their load time; months that
+    ``store_path`` (a new rollup, if none is given) holds already aren't read
+    again. Writes ``load_factor``, ``energy_use_intensity``,
+    ``building_peak_demand``, ``composite_ranking`` and ``monthly_consumption``;
+    returns the rollup, one row per building and month.
+    """
+    out = output_dir or workspace(spark, "kpi-rollup")
+    p = Portfolio(spark, data_dir)
+    if store_path is None:
+        store_path = f"{out}/rollup"
+        kpi_rollup.create(spark, store_path)
+    kpi_rollup.add(spark, store_path, p.energy_readings)
+    months = kpi_rollup.read(spark, store_path)
+    totals = _store(kpis.merged_totals(months, "building_id"), f"{out}/building_totals")
+    load, intensity, peak, share = kpi_inputs_of(totals, p.buildings, p.peak_demand)
+    ranking = kpis.composite_ranking(load, intensity, peak, share)
+    monthly = consumption.monthly_consumption_of(months, p.buildings)
+    for name, report in {
+        "load_factor": load, "energy_use_intensity": intensity, "building_peak_demand": peak, "composite_ranking": ranking, "monthly_consumption": monthly,
+    }.items():
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
+    return months
+
+
 def run_readings_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the readings table; writes ``clean``, ``quarantined`` and the ``report`` of rows by status.
 

@@ -18,12 +18,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridlens import schemas
-from gridlens.sources.tables import table_path
+from gridlens.sources.tables import MONTH_COLUMN, table_path
 
-MONTH_COLUMN = "reading_month"
 REFERENCE_TABLES = tuple(t for t in schemas.TABLES if t != "energy_readings")
 
 
@@ -132,9 +131,11 @@ def _reference_ingest_sql() -> str:
 REFERENCE_TABLES_INGEST_SQL = _reference_ingest_sql()
 
 
-def read_readings_table(spark: SparkSession, target: str) -> DataFrame:
-    """The written readings table in declared columns (the month folder column is dropped)."""
-    return spark.read.parquet(target).select(*schemas.schema("energy_readings").fieldNames())
+def read_readings_table(spark: SparkSession, target: str, months: bool = False) -> DataFrame:
+    """The written readings table in declared columns, followed by the month it is partitioned by if ``months`` is set."""
+    columns = schemas.schema("energy_readings")
+    stored = spark.read.schema(StructType(columns.fields + [StructField(MONTH_COLUMN, StringType())])).parquet(target)
+    return stored if months else stored.drop(MONTH_COLUMN)
 
 
 def ingest_reference_tables(

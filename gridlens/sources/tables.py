@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens import schemas
 from gridlens.session import configure
 
 
+#: The column that the clustered readings table is partitioned by: the month of each reading as yyyy-MM.
+MONTH_COLUMN = "reading_month"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -70,31 +74,6 @@ def read_jdbc(
     return reader.load()
 
 
-def conform(df: DataFrame, table: str, default_created_at: Column | None = None) -> DataFrame:
-    """Bring a delivery to the declared schema of ``table``.
-
-    Alias names are renamed, missing optional columns become NULL, every column
-    is cast to its declared type and ordered as declared. A NULL ``created_at``
-    becomes ``default_created_at`` when one is given.
-    """
-    aliases = schemas.COLUMN_ALIASES.get(table, {})
-    present = set(df.columns)
-    columns = []
-    for field in schemas.schema(table).fields:
-        if field.name in present:
-            source = F.col(field.name)
-        else:
-            alias = next((old for old, new in aliases.items() if new == field.name and old in present), None)
-            if alias is None and field.name in schemas.REQUIRED_COLUMNS[table]:
-                raise ValueError(f"{table}: required column {field.name} is missing")
-            source = F.col(alias) if alias else F.lit(None)
-        value = source.cast(field.dataType)
-        if field.name == "created_at" and default_created_at is not None:
-            value = F.coalesce(value, default_created_at.cast(field.dataType))
-        columns.append(value.alias(field.name))
-    return df.select(*columns)
-
-
 def readings_slice(
     readings: DataFrame,
     building_ids: Iterable[int],
@@ -104,7 +83,8 @@ def readings_slice(
     """Readings of the given buildings between optional inclusive bounds, in time order.
 
     The predicates are plain comparisons on stored columns, so they reach the
-    Parquet scan as pushed filters (and prune month partitions of a clustered table).
+    Parquet scan as pushed filters. If ``readings`` has the month column that a
+    clustered table is partitioned by, only the months of the range are opened.
     """
     ids = [int(i) for i in building_ids]
     cond = F.col("building_id").isin(ids)
@@ -112,7 +92,10 @@ def readings_slice(
         cond = cond & (F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
         cond = cond & (F.col("timestamp") <= F.lit(end).cast("timestamp_ntz"))
-    return readings.where(cond).orderBy("building_id", "timestamp", "reading_id")
+    if MONTH_COLUMN in readings.columns:
+        month = F.col(MONTH_COLUMN)
+        cond = cond & (month >= start[:7] if start else F.lit(True)) & (month <= end[:7] if end else F.lit(True))
+    return readings.where(cond).drop(MONTH_COLUMN).orderBy("building_id", "timestamp", "reading_id")
 
 
 SAMPLE_COLUMNS = (

@@ -5,7 +5,7 @@ from gridlens.plans import anomaly as anomaly_plans
 from gridlens.plans import billing as billing_plans
 from gridlens.plans import efficiency, forecast, jobs, profiling
 from gridlens.plans import reports
-from gridlens.sources import ingest, tables
+from gridlens.sources import ingest, kpi_rollup, tables
 
 CASES = {
     "top_consumers": (efficiency.top_consumers, consumption.TOP_CONSUMERS_SQL),
@@ -75,4 +75,5 @@ CASES = {
     "tariff_billing_job": (jobs.run_tariff_billing, billing.TARIFF_BILLS_SQL),
     "meter_gaps": (profiling.meter_gaps, cleaning.METER_GAPS_SQL),
     "forecast_evaluation_job": (forecast.forecast_evaluation_job, forecasting.FORECAST_EVALUATION_SQL),
+    "kpi_rollup_job": (jobs.run_kpi_rollup, kpi_rollup.KPI_ROLLUP_SQL),
 }
