@@ -27,6 +27,8 @@ from gridlens.llm.packing import by_bucket, one_each, packed, unpacked
 from gridlens.llm.tables import partitions, read_documents, stored, texts
 from gridlens.llm.words import LOWER, find_words, mix, sequence_names, slices, text_bytes
 
+#: Stands for a missing id, so no document may have it.
+NO_ID = -(2**63 - 1)
 #: Words of a shingle, and the least similarity of two linked documents in percent.
 SHINGLE_WORDS, PERCENT = 5, 75
 #: Shingles compared in one task; larger families are split into pairs of blocks of about half this size.
@@ -62,13 +64,13 @@ def shared_counts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, size=8 << 20)):
             sets = [s for piece in slices(batch) for s in shingle_sets(piece, words)]
-            ids = np.array(batch.column("doc_id").fill_null(-1))
+            ids = np.array(batch.column("doc_id").fill_null(NO_ID))
             sizes = np.array([len(s) for s in sets], np.int64)
             every, holder = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             order, begin, times = one_each(every)
             local = np.repeat(times > 1, times)
             shared = np.bincount(holder[order[local]], minlength=len(sets))
-            single = np.where(times > 1, -1, ids[holder[order[begin]]])
+            single = np.where(times > 1, NO_ID, ids[holder[order[begin]]])
             names = every[order[begin]]
             order, cuts = by_bucket((names % _U(buckets)).astype(np.int32), buckets)
             doc_order, doc_cuts = by_bucket(ids % buckets, buckets)
@@ -85,7 +87,7 @@ def shared_counts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         rest, holder = unpacked(table["rest"], np.uint32), unpacked(table["holder"], np.int64)
         order, _, times = one_each(rest)
         found = holder[order[np.repeat(times > 1, times)]]
-        ids, counts = np.unique(found[found != -1], return_counts=True)
+        ids, counts = np.unique(found[found != NO_ID], return_counts=True)
         known = unpacked(table["known"], np.int64)
         ids = np.concatenate([known, ids])
         sizes = np.concatenate([unpacked(table["sizes"], np.int32), np.zeros(len(counts), np.int32)])
@@ -255,13 +257,13 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     set's size; rows without an id give one row without a component.
     """
     docs = texts(docs)
-    counts = stored(shared_counts(docs.selectExpr("coalesce(doc_id, -1) AS doc_id", "text"), words), "shared-counts")
-    possible = counts.where(f"doc_id <> -1 AND n_shingles > 0 AND 100 * n_shared >= {percent} * n_shingles").select("doc_id")
+    counts = stored(shared_counts(docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))), words), "shared-counts")
+    possible = counts.where(f"doc_id <> {NO_ID} AND n_shingles > 0 AND 100 * n_shared >= {percent} * n_shingles").select("doc_id")
     sets, copies = distinct_sets(docs.join(possible, "doc_id"), words)
     sets = stored(sets, "distinct-sets")
     links = similar_sets(sets, families(sets, percent), percent)
     found = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
-    return counts.join(found, "doc_id", "left").selectExpr("nullif(doc_id, -1) AS doc_id", "n_shingles", "coalesce(component, nullif(doc_id, -1)) AS component_id")
+    return counts.join(found, "doc_id", "left").selectExpr(f"nullif(doc_id, {NO_ID}) AS doc_id", "n_shingles", f"coalesce(component, nullif(doc_id, {NO_ID})) AS component_id")
 
 
 def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from gridlens.llm import jaccard_join, piece_sampling, quality_classifier, secret_scan, source_mix
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted on all their labels, accepts."""
     weights = quality_classifier.fit_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -20,10 +27,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows that share an id but not their text are different documents. Rows
     without an id can't be told apart and all stay.
     """
-    named = docs.where("doc_id IS NOT NULL").withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = jaccard_join.similar_documents(named.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
-    first = named.select("_key", "doc_id").join(found, "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key"))["_key"].alias("_key"))
-    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    key = _free(docs, "key")
+    named = docs.where("doc_id IS NOT NULL").withColumn(key, F.xxhash64("doc_id", "text"))
+    found = jaccard_join.similar_documents(named.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    first = named.select(key, "doc_id").join(found, key).groupBy("component_id").agg(F.min(F.struct("doc_id", key))[key].alias(key))
+    return named.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +44,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Each document as often as the source mix takes it, from not at all to the limit on repeats."""
     taken = source_mix.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
     same = docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_source"])
-    repeats = F.explode(F.sequence(F.lit(1), taken["copies"])).alias("_turn")
-    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], repeats).drop("_turn")
+    turn = _free(docs, "turn")
+    repeats = F.explode(F.sequence(F.lit(1), taken["copies"])).alias(turn)
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], repeats).drop(turn)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -69,8 +69,9 @@ def _spans(matches: Column, kind: int) -> Column:
 
 
 def _normal_tail(z: str) -> str:
-    """SQL for the chance that a standard normal value is below ``z`` (a logistic approximation)."""
-    return f"1 / (1 + exp(-1.5976 * ({z}) - 0.07056 * pow({z}, 3)))"
+    """SQL for the chance that a standard normal value is below ``z``, within 1% at any distance."""
+    beyond = f"exp(-({z}) * ({z}) / 2) / sqrt(2 * pi()) / ((1 - 1 / pi()) * abs({z}) + sqrt(({z}) * ({z}) + 2 * pi()) / pi())"
+    return f"CASE WHEN {z} < 0 THEN {beyond} ELSE 1 - {beyond} END"
 
 
 #: SQL for a tested run: ``battery`` is the smallest two-sided chance of the three tests if the run is random,

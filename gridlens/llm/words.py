@@ -123,7 +123,8 @@ def span_names(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     padded = np.zeros(len(data) + 8, np.uint8)
     padded[: len(data)] = data
     eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))  # the eight bytes from each place on
-    names = _absorb((end - start).astype(np.uint64), eight[start], end - start)
+    # The length is spread over all bits first, so that a NUL at the end never makes up for a missing character.
+    names = _absorb((end - start).astype(np.uint64) * _U(0xA0761D6478BD642F), eight[start], end - start)
     more, at = np.flatnonzero(end - start > 8), 8
     while len(more):
         names[more] = _absorb(names[more], eight[start[more] + at], end[more] - start[more] - at)
