@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.functions import exact_quotient
 from gridlens.operators import billing, consumption, forecasting, kpis
 
 
@@ -25,7 +26,7 @@ def executive_summary(
         .crossJoin(incidents.agg(F.count(F.lit(1)).alias("recorded_anomalies")))
     )
     lf = kpis.load_factor(readings, buildings).agg(
-        F.round(F.avg("load_factor_percent"), 2).cast("decimal(38,2)").alias("average_load_factor_percent")
+        exact_quotient(F.sum("load_factor_percent"), F.count("load_factor_percent")).alias("average_load_factor_percent")
     )
     top = (
         consumption.top_consumers(readings, 1)
