@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import dec, money, ratio_percent, weekday0
 from gridlens.functions.quantiles import exact_quantiles
+from gridlens.session import stored
 
 MEASURES = ("energy_kwh", "demand_kw", "temperature_celsius", "humidity_percent")
 FEATURES = (*MEASURES, "hour", "day_of_week")
@@ -46,17 +47,18 @@ def feature_statistics(features: DataFrame) -> DataFrame:
     )
 
 
-def standardize_features(features: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
+def standardize_features(features: DataFrame, statistics: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-building z-scores of the six detector features (population deviation; 0 for a constant feature).
 
-    Means and deviations are one aggregated row per building joined back to
-    the readings; the join is planned at run time (broadcast when the
-    per-building table is small, otherwise a skew-aware shuffle join). They
-    come from ``features`` itself unless stored ``statistics`` are given.
+    Means and deviations are one row per building. They come from ``features``
+    itself unless stored ``statistics`` are given, and are stored before the join
+    is planned: while they are few, the readings stay where they are. Columns
+    named in ``keep`` are passed through.
     """
-    stats = feature_statistics(features) if statistics is None else statistics
+    stats = stored(feature_statistics(features), "feature-statistics") if statistics is None else statistics
+    kept = [F.col(c).alias(f"_kept_{c}") for c in keep]
     rows = features.where(F.col("building_id").isNotNull()).select(
-        "reading_id", "building_id", *[F.col(c).cast("double").alias(c) for c in FEATURES]
+        "reading_id", "building_id", *kept, *[F.col(c).cast("double").alias(c) for c in FEATURES]
     )
     z = [
         F.when(F.col(c).isNull(), None)
@@ -65,7 +67,7 @@ def standardize_features(features: DataFrame, statistics: DataFrame | None = Non
         .alias(f"z_{c}")
         for c in FEATURES
     ]
-    return rows.join(stats, "building_id").select("reading_id", "building_id", *z)
+    return rows.join(stats, "building_id").select("reading_id", "building_id", *[F.col(f"_kept_{c}").alias(c) for c in keep], *z)
 
 
 def _standardize_sql() -> str:

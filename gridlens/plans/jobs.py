@@ -47,12 +47,9 @@ def run_anomaly_detection(
     """
     out = output_dir or workspace(spark, "anomaly-detection")
     readings = Portfolio(spark, data_dir).energy_readings
-    z = anomalies.standardize_features(anomalies.calendar_features(readings))
+    z = anomalies.standardize_features(anomalies.calendar_features(readings), keep=("timestamp", "energy_kwh"))
     scores = isolation_forest.isolation_scores(z, trees=trees, max_samples=max_samples, seed=seed, model_dir=f"{out}/models")
-    scores = _store(scores, f"{out}/scores")
-    scored = scores.join(
-        readings.select("reading_id", "timestamp", F.col("energy_kwh").cast("double").alias("energy_kwh")), "reading_id"
-    )
+    scored = _store(scores, f"{out}/scores")
     flags = _store(
         anomalies.flag_anomalies(scored, contamination).select(
             "reading_id", "building_id", "timestamp", "energy_kwh", "score", "anomaly"

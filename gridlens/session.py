@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators rely on. Timestamps are wall-clock values without a
 # zone, so the session is pinned to UTC: hour truncation and calendar
@@ -87,3 +87,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/gridlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a fresh workspace and read it back: it is computed once, and its size is known to later joins."""
+    path = workspace(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

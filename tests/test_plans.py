@@ -79,3 +79,10 @@ def test_forecast_comparison_reads_the_forecast_span_only(spark, name):
 def test_duplicates_are_found_by_hash_before_rows_are_compared(spark):
     plan = profiling.duplicate_rows(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan and "xxhash64" in plan
+
+
+def test_flags_read_stored_scores_and_standardising_leaves_readings_in_place(spark):
+    plan = _plan(anomaly.flag_anomalies(spark, sf_dir("sf0.001")))
+    assert "reading-scores" in plan and "energy_readings" not in plan
+    plan = _plan(anomaly.standardize_features(spark, sf_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
