@@ -16,6 +16,7 @@ The join never forms all pairs of a group. It works from the outside in:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.components import connected_components
 from gridlens.llm.packing import by_bucket, one_each, packed, unpacked
-from gridlens.llm.tables import partitions, read_documents, stored, texts
+from gridlens.llm.tables import partitions, read_documents, sendable, stored, texts
 from gridlens.llm.words import LOWER, find_words, mix, sequence_names, slices, text_bytes
 
 #: Stands for a missing id, so no document may have it.
@@ -35,6 +36,8 @@ SHINGLE_WORDS, PERCENT = 5, 75
 TASK_SHINGLES = 2_000_000
 #: Most frequent shingles that are known to every task when it picks a set's rarest ones.
 FREQUENT = 1 << 20
+#: Documents of a batch at most, so that 16 bits tell them apart.
+MOST_HOLDERS = (1 << 16) - 1
 
 _U = np.uint64
 
@@ -56,54 +59,69 @@ def shared_counts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
     Shingles travel as 32 bits beside their bucket, so a chance collision can
     raise ``n_shared`` but nothing lowers it. A shingle that a task sees in
-    several documents is sent on once for all of them.
+    several documents is sent on once for all of them. Holders travel as steps
+    from one document of the batch to the next, and the answers go back to the
+    batch, which is known by its ids; so rows must come in a repeatable order,
+    as they do from files.
     """
     buckets = 2 * partitions(docs.sparkSession)
-    schema = "bucket int, known binary, sizes binary, shared binary, rest binary, holder binary"
+    schema = "bucket int, batch long, rest binary, steps binary, ids binary, sizes binary, shared binary"
+    answer = "batch long, at binary, times binary, ids binary, sizes binary, shared binary"
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in slices(whole, size=8 << 20)):
+        for batch in (piece for whole in batches for piece in slices(whole, size=8 << 20, rows=MOST_HOLDERS)):
             sets = [s for piece in slices(batch) for s in shingle_sets(piece, words)]
             ids = np.array(batch.column("doc_id").fill_null(NO_ID))
             sizes = np.array([len(s) for s in sets], np.int64)
             every, holder = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             order, begin, times = one_each(every)
-            local = np.repeat(times > 1, times)
-            shared = np.bincount(holder[order[local]], minlength=len(sets))
-            single = np.where(times > 1, NO_ID, ids[holder[order[begin]]])
-            names = every[order[begin]]
+            shared = np.bincount(holder[order[np.repeat(times > 1, times)]], minlength=len(sets))
+            single = np.zeros(len(every), bool)
+            single[order[begin[times == 1]]] = True
+            several = every[order[begin[times > 1]]]  # these have no single holder, written as 0
+            names = np.concatenate([several, every[single]])
+            holder = np.concatenate([np.zeros(len(several), np.int64), holder[single] + 1])
             order, cuts = by_bucket((names % _U(buckets)).astype(np.int32), buckets)
-            doc_order, doc_cuts = by_bucket(ids % buckets, buckets)
+            used = np.flatnonzero(np.diff(cuts))
+            steps = np.diff(holder[order], prepend=0)
+            steps[cuts[used]] = holder[order[cuts[used]]]
+            key = int.from_bytes(blake2b(ids.tobytes(), digest_size=8).digest(), "little", signed=True)
+            ends = np.append(cuts[used], cuts[-1])
+            told = [pa.array([ids.tobytes()], pa.binary()), pa.array([sizes.tobytes()], pa.binary()), pa.array([shared.astype(np.int64).tobytes()], pa.binary())]
+            none = pa.nulls(len(used), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(buckets, dtype=np.int32)),
-                    packed(ids[doc_order], doc_cuts), packed(sizes[doc_order].astype(np.int32), doc_cuts), packed(shared[doc_order].astype(np.int32), doc_cuts),
-                    packed((names[order] >> _U(32)).astype(np.uint32), cuts), packed(single[order], cuts),
-                ],
-                ["bucket", "known", "sizes", "shared", "rest", "holder"],
+                [pa.array(used.astype(np.int32)), pa.array(np.full(len(used), key)), packed((names[order] >> _U(32)).astype(np.uint32), ends), packed(steps.astype(np.uint16), ends), none, none, none],
+                schema_names,
             )
+            yield pa.RecordBatch.from_arrays([pa.array([key % buckets], pa.int32()), pa.array([key]), *[pa.nulls(1, pa.binary())] * 2, *told], schema_names)
 
     def meet(table: pa.Table) -> pa.Table:
-        rest, holder = unpacked(table["rest"], np.uint32), unpacked(table["holder"], np.int64)
+        own = table.filter(table["ids"].is_valid())
+        sent = table.filter(table["ids"].is_null())
+        rest, steps = unpacked(sent["rest"], np.uint32), unpacked(sent["steps"], np.uint16)
+        n = np.array([len(r) // 4 for r in sent["rest"].to_pylist()], np.int64)
+        walked = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])
+        holder = walked[1:] - np.repeat(walked[np.cumsum(n) - n], n)
         order, _, times = one_each(rest)
-        found = holder[order[np.repeat(times > 1, times)]]
-        ids, counts = np.unique(found[found != NO_ID], return_counts=True)
-        known = unpacked(table["known"], np.int64)
-        ids = np.concatenate([known, ids])
-        sizes = np.concatenate([unpacked(table["sizes"], np.int32), np.zeros(len(counts), np.int32)])
-        shared = np.concatenate([unpacked(table["shared"], np.int32), counts.astype(np.int32)])
-        order, cuts = by_bucket(ids % buckets, buckets)
-        return pa.table({"bucket": pa.array(np.arange(buckets, dtype=np.int32)), "ids": packed(ids[order], cuts), "sizes": packed(sizes[order], cuts), "shared": packed(shared[order], cuts)})
+        found = order[np.repeat(times > 1, times)]
+        found = found[holder[found] > 0]
+        rows, counts = np.unique(np.repeat(np.arange(len(n)), n)[found] << 16 | holder[found], return_counts=True)
+        cuts = np.searchsorted(rows >> 16, np.arange(len(n) + 1))
+        none = pa.nulls(len(n), pa.binary())
+        answers = pa.table([sent["batch"], packed((rows & 0xFFFF).astype(np.uint16), cuts), packed(counts.astype(np.int32), cuts), none, none, none], answer_names)
+        none = pa.nulls(len(own), pa.binary())
+        return pa.concat_tables([answers, pa.table([own["batch"], none, none, own["ids"], own["sizes"], own["shared"]], answer_names)])
 
     def total(table: pa.Table) -> pa.Table:
-        ids, place = np.unique(unpacked(table["ids"], np.int64), return_inverse=True)
-        sizes = np.zeros(len(ids), np.int64)
-        np.maximum.at(sizes, place, unpacked(table["sizes"], np.int32))
-        shared = np.bincount(place, unpacked(table["shared"], np.int32), len(ids)).astype(np.int64)
-        return pa.table({"doc_id": ids, "n_shingles": sizes, "n_shared": shared})
+        ids, sizes, shared = (unpacked(table[c].drop_null(), np.int64) for c in ("ids", "sizes", "shared"))
+        at, times = unpacked(table["at"].drop_null(), np.uint16), unpacked(table["times"].drop_null(), np.int32)
+        more = np.bincount(at.astype(np.int64) - 1, times, len(ids)).astype(np.int64)
+        return pa.table({"doc_id": ids, "n_shingles": sizes, "n_shared": shared + more})
 
-    met = docs.mapInArrow(probe, schema).groupBy("bucket").applyInArrow(meet, "bucket int, ids binary, sizes binary, shared binary")
-    return met.groupBy("bucket").applyInArrow(total, "doc_id long, n_shingles long, n_shared long")
+    schema_names, answer_names = ([part.split()[0] for part in text.split(", ")] for text in (schema, answer))
+    met = docs.mapInArrow(probe, schema).groupBy("bucket").applyInArrow(meet, answer)
+    rows = met.groupBy("batch").applyInArrow(total, "doc_id long, n_shingles long, n_shared long")
+    return rows.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
 
 
 def distinct_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -118,11 +136,11 @@ def distinct_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> tuple[DataFram
                 ["id", "content", "size", "shingles"],
             )
 
-    sets = stored(docs.mapInArrow(build, "id long, content binary, size int, shingles binary").where("size > 0"), "shingle-sets")
-    first = sets.groupBy("content").agg(F.min("id").alias("first"))
-    copies = stored(sets.select("id", "content").join(first, "content").select("id", "first"), "copies")
-    kept = copies.where("id = first").select("id").distinct()
-    return sets.join(kept, "id").dropDuplicates(["id", "content"]).select("id", "size", "shingles"), copies.selectExpr("id AS a", "first AS b").where("a <> b")
+    built = docs.mapInArrow(build, "id long, content binary, size int, shingles binary").where("size > 0")
+    sets = stored(built.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    first = stored(sets.groupBy("content").agg(F.min(F.struct("id", "row")).alias("first")).select("content", "first.*"), "first-copies")
+    copies = sets.select("id", "content").join(first.select("content", F.col("id").alias("first")), "content")
+    return sets.join(sendable(first.select("row")), "row", "left_semi").select("id", "size", "shingles"), copies.selectExpr("id AS a", "first AS b").where("a <> b")
 
 
 def families(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -229,13 +247,15 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT)
 
 def similar_sets(sets: DataFrame, family: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links ``a``, ``b`` that connect the similar sets of each family."""
-    placed = sets.join(family, sets["id"] == family["node"]).select("component", "id", "size", "shingles")
+    placed = sets.join(sendable(stored(family, "families")), F.col("id") == F.col("node")).select("component", "id", "size", "shingles")
     blocks = placed.groupBy("component").agg(F.ceil(2 * F.sum("size") / TASK_SHINGLES).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    large = stored(blocks.where("blocks > 1"), "large-families")
+    count = F.coalesce("blocks", F.lit(1))
+    mine = F.pmod(F.xxhash64("id"), count).cast("int")
     dealt = (
-        placed.join(blocks.withColumn("blocks", F.greatest("blocks", F.lit(1))), "component")
+        placed.join(sendable(large), "component", "left")
         .withColumn("mine", mine)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
         .select("component", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "id", "shingles")
     )
 
@@ -259,8 +279,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     docs = texts(docs)
     counts = stored(shared_counts(docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))), words), "shared-counts")
     possible = counts.where(f"doc_id <> {NO_ID} AND n_shingles > 0 AND 100 * n_shared >= {percent} * n_shingles").select("doc_id")
-    sets, copies = distinct_sets(docs.join(possible, "doc_id"), words)
-    sets = stored(sets, "distinct-sets")
+    sets, copies = distinct_sets(docs.join(sendable(possible), "doc_id", "left_semi"), words)
     links = similar_sets(sets, families(sets, percent), percent)
     found = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     return counts.join(found, "doc_id", "left").selectExpr(f"nullif(doc_id, {NO_ID}) AS doc_id", "n_shingles", f"coalesce(component, nullif(doc_id, {NO_ID})) AS component_id")

@@ -9,6 +9,8 @@ import pyarrow as pa
 def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """One binary value for each stretch of an array."""
     width = values.dtype.itemsize
+    if len(values) * width >= 1 << 31:
+        raise OverflowError(f"{len(values)} values of {width} bytes are too many for one batch: deal them to more partitions")
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
@@ -19,6 +21,8 @@ def unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 def by_bucket(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that brings equal buckets together, and where each of them begins."""
+    if buckets <= 1 << 16:
+        bucket = bucket.astype(np.uint16)  # sorted by counting, which is several times as fast
     order = np.argsort(bucket, kind="stable")
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 

@@ -19,6 +19,15 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
+#: Rows of a table that every task may get whole; a longer one is joined by a shuffle.
+MOST_SENT = 4_000_000
+
+
+def sendable(table: DataFrame) -> DataFrame:
+    """A stored table of a few numbers a row, marked for broadcast if its rows are few enough to send to every task."""
+    return F.broadcast(table) if table.count() <= MOST_SENT else table
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to a fresh folder under the shared checkpoint folder and read it back.
 

@@ -42,14 +42,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds about ``size`` bytes of text, or one longer text."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES, rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece holds about ``size`` bytes of text, or one longer text, and at most ``rows`` rows."""
     if not batch.num_rows:
         return
     _, offsets = text_bytes(batch.column(column))
     row = 0
     while row < batch.num_rows:
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
+        end = min(row + rows, max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1))
         yield batch.slice(row, end - row)
         row = end
 
