@@ -14,6 +14,7 @@ building and time (``write_clustered``).
 from __future__ import annotations
 
 import datetime
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gridlens import schemas
 from gridlens.sources.tables import MONTH_COLUMN, table_path
 
+#: Readings of one file, about 100 MB: large enough to read in one go, small enough to sort in one task.
+FILE_ROWS = 4_000_000
+
 REFERENCE_TABLES = tuple(t for t in schemas.TABLES if t != "energy_readings")
 
 
@@ -79,16 +83,18 @@ def write_clustered(
     path: str,
     time_col: str = "timestamp",
     key: str = "building_id",
-    partitions: int | None = None,
+    file_rows: int = FILE_ROWS,
     month_col: str = MONTH_COLUMN,
 ) -> None:
     """Write ``df`` partitioned by month of ``time_col`` and clustered by ``key`` and time, replacing ``path``.
 
     Rows are range-partitioned on (month, key, time), so each task writes one
     contiguous slice, and sorted within it, so Parquet min/max statistics on
-    ``key`` and ``time_col`` let filters on either skip most row groups.
+    ``key`` and ``time_col`` let filters on either skip most row groups. The
+    number of tasks follows from the number of rows, so files hold about
+    ``file_rows`` rows (less where a month ends) however large the table is.
     """
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = math.ceil(max(df.count(), 1) / file_rows)
     laid_out = (
         df.withColumn(month_col, F.date_format(time_col, "yyyy-MM"))
         .repartitionByRange(parts, month_col, key, time_col)
@@ -102,12 +108,12 @@ def ingest_readings(
     source: str,
     target: str,
     load_time: datetime.datetime | None = None,
-    partitions: int | None = None,
+    file_rows: int = FILE_ROWS,
 ) -> IngestReport:
     """Read, conform, check and write the readings delivery at ``source`` as the table at ``target``."""
     load_time = load_time or datetime.datetime.now().replace(microsecond=0)
     conformed = conform_delivery(read_delivery(spark, source, "energy_readings"), "energy_readings", load_time)
-    write_clustered(conformed.where(acceptance("energy_readings")), target, partitions=partitions)
+    write_clustered(conformed.where(acceptance("energy_readings")), target, file_rows=file_rows)
     written = spark.read.parquet(target).count()
     return IngestReport("energy_readings", written, _rejected(conformed, "energy_readings"))
 

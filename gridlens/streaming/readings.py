@@ -5,9 +5,9 @@ Spark's file source. Progress (which files are done) and aggregation state
 live in the query's checkpoint folder, so a stopped query restarts where it
 left off.
 
-Appending (``start_append``) uses the file sink, whose commit log makes each
-batch's files visible exactly once: after any stop and restart, every input
-reading is in the table once.
+Appending (``start_append``) adds only readings whose id the table does not
+hold yet in the same month: after any stop and restart, every input reading is
+in the table once, and a batch reads the ids of its own months only.
 
 The aggregates keep every late row: there is no watermark, because a
 reading may arrive weeks after its time and must still count. Their state
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.functions import dec, hour_floor, money
-from gridlens.sources.ingest import MONTH_COLUMN, acceptance, conform_delivery, read_schema
+from gridlens.sources.ingest import MONTH_COLUMN, acceptance, conform_delivery, read_readings_table, read_schema
 
 DEMAND_RATE_PER_KW = "15.00"
 
@@ -46,18 +46,25 @@ def conformed_stream(stream: DataFrame, load_time: datetime.datetime | None = No
     return conform_delivery(stream, "energy_readings", load_time).where(acceptance("energy_readings"))
 
 
+def stored_ids(spark: SparkSession, target: str, months: list[str]) -> DataFrame:
+    """Ids of the table's readings in the given months (``yyyy-MM``)."""
+    table = read_readings_table(spark, target, months=True)
+    return table.where(F.col(MONTH_COLUMN).isin(months)).select("reading_id")
+
+
 def start_append(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append conformed readings to the table at ``target`` (partitioned by month), exactly once per ``reading_id``.
 
     The table may already hold readings from a batch ingest, and any reader
     sees both. A batch that is repeated after a failure adds only the readings
-    that didn't reach the table the first time.
+    that didn't reach the table the first time. Ids are compared within the
+    month of the reading's time, so other months' files are never opened.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(MONTH_COLUMN, F.date_format("timestamp", "yyyy-MM")).dropDuplicates(["reading_id"])
         try:
-            known = batch.sparkSession.read.parquet(target).select("reading_id")
+            known = stored_ids(batch.sparkSession, target, [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()])
         except AnalysisException:  # the table doesn't exist yet
             known = None
         if known is not None:

@@ -106,7 +106,7 @@ def test_clustered_layout_sorts_each_file_by_building_and_time(spark, tmp_path):
         F.col("id").alias("reading_id"),
     )
     target = tmp_path / "clustered"
-    ingest.write_clustered(rows, str(target), partitions=4)
+    ingest.write_clustered(rows, str(target), file_rows=500)
     files = sorted(target.glob(f"{ingest.MONTH_COLUMN}=*/*.parquet"))
     assert len({f.parent.name for f in files}) == 4
     for f in files:
@@ -114,3 +114,25 @@ def test_clustered_layout_sorts_each_file_by_building_and_time(spark, tmp_path):
         keys = list(zip(t["building_id"], t["timestamp"]))
         assert keys == sorted(keys)
     assert spark.read.parquet(str(target)).count() == 2000
+
+
+@pytest.mark.parametrize("rows", [3000, 12000])
+def test_files_keep_their_size_as_the_table_grows(spark, tmp_path, rows):
+    import pyarrow.parquet as pq
+
+    table = spark.range(rows).select(
+        (F.col("id") % 7).alias("building_id"), F.lit("2024-05-01").cast("timestamp_ntz").alias("timestamp"), F.col("id").alias("reading_id")
+    ).withColumn("timestamp", F.expr("timestamp + make_dt_interval(0, 0, reading_id % 40000)"))
+    ingest.write_clustered(table, str(tmp_path / "out"), file_rows=1000)
+    sizes = [pq.read_metadata(f).num_rows for f in (tmp_path / "out").glob("*/*.parquet")]
+    assert len(sizes) == rows // 1000 and sum(sizes) == rows and max(sizes) < 1500
+
+
+def test_append_opens_only_the_months_of_its_batch(spark, tmp_path):
+    target = str(tmp_path / "table")
+    for frame in _arrivals(spark, None):
+        ingest.write_clustered(frame.unionByName(frame.withColumn("timestamp", F.expr("timestamp + INTERVAL 2 MONTHS"))), target)
+    known = streaming.stored_ids(spark, target, ["2024-05"])
+    assert sorted(r[0] for r in known.collect()) == [5, 6]
+    scan = known._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(reading_month" in scan or "PartitionFilters: [(reading_month" in scan
