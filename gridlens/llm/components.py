@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.tables import stored
+from gridlens.llm.tables import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.where("a IS NOT NULL AND b IS NOT NULL").select(F.col("a").cast("long"), F.col("b").cast("long"))
     edges = stored(links.distinct(), "links")
-    merged = edges.selectExpr("a AS node", "a AS root").union(edges.selectExpr("b", "b")).distinct()
-    edges, turn = edges.where("a <> b"), 0
-    while not edges.isEmpty():
+    merged = stored(edges.selectExpr("a AS node", "a AS root").union(edges.selectExpr("b", "b")).distinct(), "roots")
+    turn = 0
+    while not edges.where("a <> b").isEmpty():
         turn += 1
+        before = edges, merged
+        edges = edges.where("a <> b")
         pull = F.struct(F.xxhash64("to", F.lit(turn)).alias("h"), F.col("to"))
         both = edges.selectExpr("a AS node", "explode(array(a, b)) AS to").union(edges.selectExpr("b", "explode(array(a, b))"))
         step = stored(both.groupBy("node").agg(F.min(pull)["to"].alias("to")), "merges")
@@ -32,5 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .selectExpr("least(a_to, b_to) AS a", "greatest(a_to, b_to) AS b").where("a <> b").distinct()
         )
         edges = stored(edges, "links")
+        discard(*before, step)
+    discard(edges)
     smallest = merged.groupBy("root").agg(F.min("node").alias("component"))
     return merged.join(smallest, "root").select("node", "component")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.components import connected_components
 from gridlens.llm.packing import by_bucket, one_each, packed, unpacked
-from gridlens.llm.tables import partitions, read_documents, sendable, stored, texts
+from gridlens.llm.tables import discard, partitions, read_documents, sendable, stored, texts
 from gridlens.llm.words import LOWER, find_words, mix, sequence_names, slices, text_bytes
 
 #: Stands for a missing id, so no document may have it.
@@ -124,8 +124,11 @@ def shared_counts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
 
 
-def distinct_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Each distinct shingle set once, under its smallest document (``id``, ``size``, ``shingles``), and links from copies to it."""
+def distinct_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Each distinct shingle set once, under its smallest document (``id``, ``size``, ``shingles``), and links from copies to it.
+
+    The stored tables that both are read from come third.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole)):
@@ -140,7 +143,7 @@ def distinct_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> tuple[DataFram
     sets = stored(built.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     first = stored(sets.groupBy("content").agg(F.min(F.struct("id", "row")).alias("first")).select("content", "first.*"), "first-copies")
     copies = sets.select("id", "content").join(first.select("content", F.col("id").alias("first")), "content")
-    return sets.join(sendable(first.select("row")), "row", "left_semi").select("id", "size", "shingles"), copies.selectExpr("id AS a", "first AS b").where("a <> b")
+    return sets.join(sendable(first.select("row")), "row", "left_semi").select("id", "size", "shingles"), copies.selectExpr("id AS a", "first AS b").where("a <> b"), [sets, first]
 
 
 def families(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -279,9 +282,10 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     docs = texts(docs)
     counts = stored(shared_counts(docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))), words), "shared-counts")
     possible = counts.where(f"doc_id <> {NO_ID} AND n_shingles > 0 AND 100 * n_shared >= {percent} * n_shingles").select("doc_id")
-    sets, copies = distinct_sets(docs.join(sendable(possible), "doc_id", "left_semi"), words)
+    sets, copies, used = distinct_sets(docs.join(sendable(possible), "doc_id", "left_semi"), words)
     links = similar_sets(sets, families(sets, percent), percent)
     found = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
+    discard(*used)
     return counts.join(found, "doc_id", "left").selectExpr(f"nullif(doc_id, {NO_ID}) AS doc_id", "n_shingles", f"coalesce(component, nullif(doc_id, {NO_ID})) AS component_id")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import jaccard_join, piece_sampling, quality_classifier, secret_scan, source_mix
+from gridlens.llm.tables import sendable, stored
 
 
 def _free(docs: DataFrame, name: str) -> str:
@@ -30,8 +31,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     key = _free(docs, "key")
     named = docs.where("doc_id IS NOT NULL").withColumn(key, F.xxhash64("doc_id", "text"))
     found = jaccard_join.similar_documents(named.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
-    first = named.select(key, "doc_id").join(found, key).groupBy("component_id").agg(F.min(F.struct("doc_id", key))[key].alias(key))
-    return named.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    rows = named.groupBy(key, "doc_id").agg(F.count(F.lit(1)).alias("times")).join(found, key)
+    first = rows.groupBy("component_id").agg(F.min(F.struct("doc_id", key))[key].alias(key)).select(key, F.lit(True).alias("first"))
+    judged = stored(rows.join(first, key, "left").select(key, F.col("first").isNotNull().alias("first"), "times"), "judged")
+    # Texts stay where they are: only keys are joined to them, and only repeated rows are brought together.
+    once = named.join(sendable(judged.where("NOT first OR times > 1").select(key)), key, "left_anti")
+    repeated = named.join(sendable(judged.where("first AND times > 1").select(key)), key, "left_semi").dropDuplicates([key])
+    return once.union(repeated).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -69,8 +69,8 @@ def _spans(matches: Column, kind: int) -> Column:
 
 
 def _normal_tail(z: str) -> str:
-    """SQL for the chance that a standard normal value is below ``z``, within 1% at any distance."""
-    beyond = f"exp(-({z}) * ({z}) / 2) / sqrt(2 * pi()) / ((1 - 1 / pi()) * abs({z}) + sqrt(({z}) * ({z}) + 2 * pi()) / pi())"
+    """SQL for the chance that a standard normal value is below ``z``, within 0.3% at any distance."""
+    beyond = f"exp(-({z}) * ({z}) / 2) / sqrt(2 * pi()) / (0.661D * abs({z}) + 0.339D * sqrt(({z}) * ({z}) + 5.51D))"
     return f"CASE WHEN {z} < 0 THEN {beyond} ELSE 1 - {beyond} END"
 
 
