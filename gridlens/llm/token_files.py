@@ -17,7 +17,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.tables import partitions, read_documents, texts
@@ -108,6 +108,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     ordered.mapInArrow(encode, "doc_id long, n_tokens long, tokens array<int>").write.options(**LAYOUT).parquet(path)
 
 
+def part_number(file: str) -> Column:
+    """The number in a part file's name. Names themselves fall out of order once numbers outgrow their five digits."""
+    return F.regexp_extract(file, r"^part-(\d+)", 1).cast("long")
+
+
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Read token files back: each document's ``start`` among all ids, ``n_tokens``, and the checksum of its ids."""
 
@@ -122,7 +127,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.parquet(path)
     place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
     rows = files.select(*place, "doc_id", "tokens").mapInArrow(sums, "file string, row long, doc_id long, n_tokens long, ids_crc32 long")
-    before = Window.partitionBy(F.lit(0)).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(F.lit(0)).orderBy(part_number("file")).rowsBetween(Window.unboundedPreceding, -1)
     totals = files.select(place[0], "n_tokens").groupBy("file").agg(F.sum("n_tokens").alias("total"))
     totals = totals.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
     within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
