@@ -68,3 +68,10 @@ def test_in_place_and_bucketed_scoring_agree(spark, tmp_path):
     a = {r.reading_id: r.score for r in in_place.collect()}
     b = {r.reading_id: r.score for r in bucketed.collect()}
     assert a == b and len(a) == 3801
+
+
+def test_only_pools_are_shuffled_to_fit_forests(spark):
+    columns = [f"rand({k}) AS {c}" for k, c in enumerate(isolation_forest.Z_FEATURES)]
+    rows = spark.range(3000).selectExpr("id AS reading_id", "id % 2 AS building_id", *columns)
+    plan = isolation_forest.fit_isolation_forests(rows, trees=2, max_samples=8)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
