@@ -163,11 +163,11 @@ def run_score_stability(
     """Flag every reading with forests of two seeds and compare the flags per building."""
     out = output_dir or workspace(spark, "score-stability")
     readings = Portfolio(spark, data_dir).energy_readings
-    z = _store(anomalies.standardize_features(anomalies.calendar_features(readings)), f"{out}/features")
+    z = anomalies.standardize_features(anomalies.calendar_features(readings))  # not stored: it is larger than the readings
     flags = []
     for place, seed in enumerate(seeds):
         scores = isolation_forest.isolation_scores(z, seed=seed, model_dir=f"{out}/models-{place}")
-        flags.append(_store(anomalies.flag_anomalies(_store(scores, f"{out}/scores-{place}")), f"{out}/flags-{place}"))
+        flags.append(_store(anomalies.flag_anomalies(_store(scores, f"{out}/scores-{place}")).drop("score"), f"{out}/flags-{place}"))
     return anomalies.flag_stability(*flags)
 
 
