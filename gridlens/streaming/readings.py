@@ -62,9 +62,10 @@ def start_append(stream: DataFrame, target: str, checkpoint: str, available_now:
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(MONTH_COLUMN, F.date_format("timestamp", "yyyy-MM")).dropDuplicates(["reading_id"])
-        try:
-            known = stored_ids(batch.sparkSession, target, [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()])
+        dated = batch.withColumn(MONTH_COLUMN, F.date_format("timestamp", "yyyy-MM"))
+        rows = dated.dropDuplicates(["reading_id"])
+        try:  # months are told before repeats are dropped, which needs a shuffle
+            known = stored_ids(batch.sparkSession, target, [r[0] for r in dated.select(MONTH_COLUMN).distinct().collect()])
         except AnalysisException:  # the table doesn't exist yet
             known = None
         if known is not None:
