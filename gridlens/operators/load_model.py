@@ -34,9 +34,9 @@ reading).
 
 Changepoints are evenly spaced over the first 80% of each building's history.
 
-The design matrix is defined once (``design``) over an operations table, and
-evaluated with NumPy for fitting and with Spark column expressions for
-prediction and components, which therefore run inside whole-stage codegen.
+The design matrix is defined once (``design``) and evaluated with NumPy on
+batches of rows, for fitting as well as for prediction and components. As column
+expressions its 62 terms make a method that the JVM never compiles.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
@@ -67,32 +68,6 @@ COMPONENTS = ("trend", "yearly", "weekly", "daily", "temperature_effect")
 STAT_COLUMNS = ("t_min", "t_max", "y_scale", "temp_mean", "temp_sd", "yearly_on", "weekly_on", "daily_on")
 
 
-class _NumpyOps:
-    sin = staticmethod(np.sin)
-    cos = staticmethod(np.cos)
-
-    @staticmethod
-    def relu(x):
-        return np.maximum(x, 0.0)
-
-    @staticmethod
-    def at_least(x, floor: float):
-        return np.maximum(x, floor)
-
-
-class _SparkOps:
-    sin = staticmethod(F.sin)
-    cos = staticmethod(F.cos)
-
-    @staticmethod
-    def relu(x: Column) -> Column:
-        return F.greatest(x, F.lit(0.0))
-
-    @staticmethod
-    def at_least(x: Column, floor: float) -> Column:
-        return F.greatest(x, F.lit(floor))
-
-
 def _layout() -> list[tuple[str, str, float]]:
     """(component, feature name, prior scale) for every column of the design matrix, in order."""
     cols = [("trend", "level", PRIOR_SCALE["level"]), ("trend", "slope", PRIOR_SCALE["level"])]
@@ -114,23 +89,22 @@ LAPLACE_STEPS = 25
 BUILDINGS_HELD = 1000
 
 
-def design(ops, t_seconds, temperature, st) -> list:
+def design(t_seconds: np.ndarray, temperature: np.ndarray, st: dict[str, np.ndarray]) -> list[np.ndarray]:
     """The ``P`` design columns for times ``t_seconds`` (epoch seconds) and temperatures.
 
-    ``st`` maps each name in ``STAT_COLUMNS`` to the building's statistic (a
-    NumPy array or a Spark column); ``ops`` supplies sin, cos, relu and at_least.
+    ``st`` maps each name in ``STAT_COLUMNS`` to the building's statistic in each row.
     """
-    span = ops.at_least(st["t_max"] - st["t_min"], 1.0)
+    span = np.maximum(st["t_max"] - st["t_min"], 1.0)
     t = (t_seconds - st["t_min"]) / span
     days = t_seconds / SECONDS_PER_DAY
     cols = [t * 0.0 + 1.0, t]
     for j in range(1, CHANGEPOINTS + 1):
-        cols.append(ops.relu(t - CHANGEPOINT_RANGE * j / CHANGEPOINTS))
+        cols.append(np.maximum(t - CHANGEPOINT_RANGE * j / CHANGEPOINTS, 0.0))
     for name, period, order in SEASONS:
         on = st[f"{name}_on"]
         for k in range(1, order + 1):
             angle = days * (2.0 * math.pi * k / period)
-            cols += [ops.sin(angle) * on, ops.cos(angle) * on]
+            cols += [np.sin(angle) * on, np.cos(angle) * on]
     cols.append((temperature - st["temp_mean"]) / st["temp_sd"])
     return cols
 
@@ -192,7 +166,7 @@ def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for building, part in pdf.groupby("building_id", sort=False):
             st = {c: part[c].to_numpy(dtype=float) for c in STAT_COLUMNS}
-            x = np.column_stack(design(_NumpyOps, part["t_seconds"].to_numpy(dtype=float),
+            x = np.column_stack(design(part["t_seconds"].to_numpy(dtype=float),
                                        part["temperature"].to_numpy(dtype=float), st))
             y = part["y"].to_numpy(dtype=float) / st["y_scale"]
             xy = np.column_stack([x, y])
@@ -330,8 +304,21 @@ def temperature_effects(models: DataFrame) -> DataFrame:
     return models.select("building_id", effect.alias("effect_kwh_per_degree"))
 
 
-def _stat_columns() -> dict[str, Column]:
-    return {c: F.col(c) for c in STAT_COLUMNS}
+_PARTS = (*COMPONENTS, "yhat_raw")
+
+
+def _split(t_seconds: pa.Array, temperature: pa.Array, beta: pa.Array, *statistics: pa.Array) -> pa.Array:
+    """The components of each row and their sum; null where the time or a temperature that counts is missing."""
+    t, warm, scale, *st = (x.to_numpy(zero_copy_only=False) for x in (t_seconds, temperature, *statistics))
+    coefficients = beta.flatten().to_numpy(zero_copy_only=False).reshape(-1, P)
+    found = {name: np.zeros(len(t)) for name in COMPONENTS}
+    for (name, _, _), column, k in zip(LAYOUT, design(t, warm, dict(zip(STAT_COLUMNS, st))), range(P)):
+        found[name] += column * coefficients[:, k]
+    values = [found[name] * scale for name in COMPONENTS]
+    no_time = t_seconds.is_null().to_numpy(zero_copy_only=False)
+    no_effect = no_time | temperature.is_null().to_numpy(zero_copy_only=False)
+    missing = [no_effect if name == "temperature_effect" else no_time for name in COMPONENTS]
+    return pa.StructArray.from_arrays([pa.array(v, mask=m) for v, m in zip([*values, sum(values)], [*missing, no_effect])], list(_PARTS))
 
 
 def components(frame: DataFrame, models: DataFrame) -> DataFrame:
@@ -341,21 +328,11 @@ def components(frame: DataFrame, models: DataFrame) -> DataFrame:
     without a model drop out; a NULL temperature gives NULL for the
     temperature effect and ``yhat_raw``.
     """
-    coefficients = models.select(
-        "building_id", *STAT_COLUMNS, *[F.col("beta")[i].alias(f"_b{i}") for i in range(P)]
-    )
-    joined = frame.join(coefficients, "building_id")
-    cols = design(_SparkOps, _epoch_seconds(F.col("ds")), F.col("temperature"), _stat_columns())
-    parts = {}
-    for index, (component, _, _) in enumerate(LAYOUT):
-        term = cols[index] * F.col(f"_b{index}")
-        parts[component] = term if component not in parts else parts[component] + term
-    scaled = {name: (expr * F.col("y_scale")).alias(name) for name, expr in parts.items()}
-    out = joined.select(*[c for c in frame.columns], *[scaled[name] for name in COMPONENTS])
-    total = F.col(COMPONENTS[0])
-    for name in COMPONENTS[1:]:
-        total = total + F.col(name)
-    return out.withColumn("yhat_raw", total)
+    split = F.arrow_udf(_split, ", ".join(f"{name} double" for name in _PARTS))
+    model = models.select("building_id", F.struct("beta", *STAT_COLUMNS).alias("_model"))
+    statistics = [F.col(f"_model.{c}") for c in ("y_scale", *STAT_COLUMNS)]
+    parts = split(_epoch_seconds(F.col("ds")), F.col("temperature").cast("double"), F.col("_model.beta"), *statistics)
+    return frame.join(model, "building_id").select(*frame.columns, parts.alias("_parts")).select(*frame.columns, "_parts.*")
 
 
 _BAND_SCHEMA = StructType([
@@ -368,7 +345,7 @@ def _band(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"building_id": [], "_t_key": [], "half_width": []})
     m = model.iloc[0]
     st = {c: np.full(len(rows), float(m[c])) for c in STAT_COLUMNS}
-    x = np.column_stack(design(_NumpyOps, rows["t_seconds"].to_numpy(dtype=float), rows["temperature"].to_numpy(dtype=float), st))
+    x = np.column_stack(design(rows["t_seconds"].to_numpy(dtype=float), rows["temperature"].to_numpy(dtype=float), st))
     cov = np.asarray(m["cov"], dtype=float).reshape(P, P)
     changes = np.abs(np.asarray(m["beta"], dtype=float)[2 : 2 + CHANGEPOINTS])
     past_end = np.maximum(x[:, 1] - 1.0, 0.0)

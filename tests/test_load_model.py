@@ -144,3 +144,12 @@ def test_a_short_history_borrows_the_yearly_shape_of_the_portfolio(spark):
     assert np.abs(yearly() - wave).max() < 0.6
     assert np.abs(yearly(pooling=0.0) - wave).max() > 1.5
     assert np.abs(yearly(seasons=("weekly", "daily"))).max() == 0
+
+
+def test_components_come_from_one_step_over_batches_and_keep_missing_values(spark, fitted):
+    training, models = fitted[:2]
+    rows = training.select("building_id", "ds", "temperature").limit(3)
+    split = load_model.components(rows.unionByName(rows.withColumn("temperature", F.lit(None).cast("double"))), models)
+    assert split._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    for r in split.collect():
+        assert r.trend is not None and (r.temperature_effect is None) == (r.yhat_raw is None) == (r.temperature is None)
