@@ -22,10 +22,9 @@ def fit_detectors(history: DataFrame, path: str, contamination: float = 0.01, se
     spark = history.sparkSession
     features = calendar_features(history)
     feature_statistics(features).write.parquet(f"{path}/statistics")
-    standardize_features(features, spark.read.parquet(f"{path}/statistics")).write.parquet(f"{path}/features")
-    z = spark.read.parquet(f"{path}/features")
+    z = standardize_features(features, spark.read.parquet(f"{path}/statistics"))
     fit_isolation_forests(z, seed=seed).where("sample_size >= 2").write.parquet(f"{path}/forests")
-    apply_isolation_forests(z, spark.read.parquet(f"{path}/forests")).write.parquet(f"{path}/scores")
+    apply_isolation_forests(z, spark.read.parquet(f"{path}/forests")).select("building_id", "score").write.parquet(f"{path}/scores")
     scores = spark.read.parquet(f"{path}/scores").where("score IS NOT NULL AND NOT isnan(score)")
     exact_quantiles(scores, "score", [1.0 - contamination], ["building_id"]).selectExpr("building_id", "q0 AS threshold").write.parquet(f"{path}/thresholds")
 

@@ -1,5 +1,7 @@
 """Laws of the cleaning job, flag stability, weather adjustment and alerts on arriving readings."""
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -60,3 +62,10 @@ def test_stored_detectors_score_each_reading_alone(spark, scratch):
     wild = complete.withColumn("energy_kwh", F.lit(top.e * 10)).withColumn("demand_kw", F.lit(top.d * 10))
     median = spark.read.parquet(f"{scratch}/detectors/scores").selectExpr("percentile(score, 0.5)").first()[0]
     assert alerts.score_readings(wild, f"{scratch}/detectors").first().score > median
+
+
+def test_detectors_keep_no_copy_of_the_history(spark, scratch):
+    readings = Portfolio(spark, sf_dir("sf0.001")).energy_readings
+    alerts.fit_detectors(readings, f"{scratch}/detectors")
+    assert sorted(os.listdir(f"{scratch}/detectors")) == ["forests", "scores", "statistics", "thresholds"]
+    assert spark.read.parquet(f"{scratch}/detectors/scores").columns == ["building_id", "score"]
