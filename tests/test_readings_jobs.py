@@ -65,7 +65,10 @@ def test_stored_detectors_score_each_reading_alone(spark, scratch):
 
 
 def test_detectors_keep_no_copy_of_the_history(spark, scratch):
-    readings = Portfolio(spark, sf_dir("sf0.001")).energy_readings
+    readings = spark.range(40).selectExpr(
+        "id AS reading_id", "id % 2 AS building_id", "timestampadd(HOUR, id, timestamp_ntz'2024-01-01 00:00:00') AS timestamp",
+        "id * 1.5 AS energy_kwh", "id % 7 AS demand_kw", "id % 5 AS temperature_celsius", "id % 3 AS humidity_percent",
+    )
     alerts.fit_detectors(readings, f"{scratch}/detectors")
     assert sorted(os.listdir(f"{scratch}/detectors")) == ["forests", "scores", "statistics", "thresholds"]
     assert spark.read.parquet(f"{scratch}/detectors/scores").columns == ["building_id", "score"]
