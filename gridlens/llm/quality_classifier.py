@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,10 +147,10 @@ def accepted(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     slots, columns = len(weights) - 1, docs.columns
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
-    @F.pandas_udf("boolean")
-    def good(column: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_arrays([pa.array(column, pa.string())], ["text"])
-        return pd.Series(np.concatenate([probability(piece, model.value, slots) >= 0.5 for piece in slices(batch)] or [np.zeros(0, bool)]))
+    @F.arrow_udf("boolean")
+    def good(column: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([column], ["text"])
+        return pa.array(np.concatenate([probability(piece, model.value, slots) >= 0.5 for piece in slices(batch)] or [np.zeros(0, bool)]))
 
     return docs.where(good(F.coalesce("text", F.lit("")))).select(*columns)
 
